@@ -7,7 +7,7 @@ it is cast. Everything stays inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonecredit.constants import MAX_PHONE_CHARS, MAX_URL_CHARS, REQUEST_KEYS
@@ -56,43 +56,51 @@ def is_json_null(v: Column, path: str) -> Column:
     return F.coalesce(json_type(v, path) == "VOID", F.lit(False))
 
 
-def parse_request_body(body: Column, url: Column) -> Column:
-    """Parse a purchase request body into a struct.
+def with_parsed_request(df: DataFrame, body: str = "body", url: str = "url") -> DataFrame:
+    """Add the typed request fields ctn, iin, smartphone_id, income,
+    creation_date and ``problem``, the first check that fails in this order:
+    'json' (not a JSON object), 'keys' (not exactly the five keys), 'url'
+    (over 255 characters), 'ctn' (null, not text or number, or over 10
+    characters), 'type' (smartphoneID or income of an unusable type). When
+    ``problem`` is set the other fields are null.
 
-    Fields: ctn, iin, smartphone_id, income, creation_date and problem, the
-    first check that fails in this order: 'json' (not a JSON object), 'keys'
-    (not exactly the five keys), 'url' (over 255 characters), 'ctn' (null, not
-    text or number, or over 10 characters), 'type' (smartphoneID or income of
-    an unusable type). When problem is set the other fields are null.
+    The work is staged in separate projections so that each JSON value is
+    parsed once and every intermediate is computed once.
     """
-    v = F.try_parse_json(body)
-    keys = F.json_object_keys(body)
+    v = F.col("_v")
+    parsed = df.withColumns({"_v": F.try_parse_json(F.col(body)),
+                             "_keys": F.json_object_keys(F.col(body))})
+    typed = parsed.withColumns({
+        "_ctn": text_or_number(v, "$.ctn"),
+        "_sid": integer_or_digits(v, "$.smartphoneID"),
+        "_sid_null": is_json_null(v, "$.smartphoneID"),
+        "_inc": number_or_numeric_text(v, "$.income"),
+        "_inc_null": is_json_null(v, "$.income"),
+        "_iin": F.try_variant_get(v, "$.iin", "string"),
+        "_cd": F.try_variant_get(v, "$.creationDate", "string"),
+    })
     expected = F.array(*[F.lit(k) for k in sorted(REQUEST_KEYS)])
-    ctn = text_or_number(v, "$.ctn")
-    sid = integer_or_digits(v, "$.smartphoneID")
-    income = number_or_numeric_text(v, "$.income")
-    sid_ok = sid.isNotNull() | is_json_null(v, "$.smartphoneID")
-    income_ok = income.isNotNull() | is_json_null(v, "$.income")
+    ctn = F.col("_ctn")
     problem = (
-        F.when(v.isNull() | keys.isNull(), F.lit("json"))
-        .when(F.array_sort(keys) != expected, F.lit("keys"))
-        .when(F.length(url) > MAX_URL_CHARS, F.lit("url"))
+        F.when(v.isNull() | F.col("_keys").isNull(), F.lit("json"))
+        .when(F.array_sort(F.col("_keys")) != expected, F.lit("keys"))
+        .when(F.length(F.col(url)) > MAX_URL_CHARS, F.lit("url"))
         .when(ctn.isNull() | (F.length(ctn) > MAX_PHONE_CHARS), F.lit("ctn"))
-        .when(~(sid_ok & income_ok), F.lit("type"))
-    )
-    ok = problem.isNull()
-    return F.struct(
-        F.when(ok, ctn).alias("ctn"),
-        F.when(ok, F.try_variant_get(v, "$.iin", "string")).alias("iin"),
-        F.when(ok, sid).alias("smartphone_id"),
-        F.when(ok, income).alias("income"),
-        F.when(ok, F.try_variant_get(v, "$.creationDate", "string")).alias("creation_date"),
-        problem.alias("problem"),
-    )
-
-
-def parse_blacklist_value(value: Column) -> Column:
-    """Read a topic message value into a struct of id, phone, datetime, error.
+        .when(~((F.col("_sid").isNotNull() | F.col("_sid_null"))
+                & (F.col("_inc").isNotNull() | F.col("_inc_null"))), F.lit("type")))
+    checked = typed.withColumn("problem", problem)
+    ok = F.col("problem").isNull()
+    return checked.withColumns({
+        "ctn": F.when(ok, F.col("_ctn")),
+        "iin": F.when(ok, F.col("_iin")),
+        "smartphone_id": F.when(ok, F.col("_sid")),
+        "income": F.when(ok, F.col("_inc")),
+        "creation_date": F.when(ok, F.col("_cd")),
+    }).drop("_v", "_keys", "_ctn", "_sid", "_sid_null", "_inc", "_inc_null", "_iin", "_cd")
+
+
+def with_blacklist_value(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add id, phone, datetime and ``error`` read from a topic message value.
 
     The value must be UTF-8 JSON holding an object with id (an integer or a
     string of digits), phone (a string, or a number taken as its decimal text,
@@ -100,26 +108,29 @@ def parse_blacklist_value(value: Column) -> Column:
     Extra fields are ignored. ``error`` names the first problem; when it is set
     the other fields are null.
     """
-    text = utf8_text(value)
-    v = F.try_parse_json(text)
-    id_ = integer_or_digits(v, "$.id")
-    phone = text_or_number(v, "$.phone")
-    dt_text = F.when(json_type(v, "$.datetime") == "STRING",
-                     F.try_variant_get(v, "$.datetime", "string"))
-    dt = parse_datetime_text(dt_text)
+    v = F.col("_v")
+    decoded = df.withColumn("_text", utf8_text(F.col(value)))
+    parsed = decoded.withColumn("_v", F.try_parse_json(F.col("_text")))
+    typed = parsed.withColumns({
+        "_obj": is_object(v),
+        "_id": integer_or_digits(v, "$.id"),
+        "_phone": text_or_number(v, "$.phone"),
+        "_dt_text": F.when(json_type(v, "$.datetime") == "STRING",
+                           F.try_variant_get(v, "$.datetime", "string")),
+    })
+    timed = typed.withColumn("_dt", parse_datetime_text(F.col("_dt_text")))
     error = (
-        F.when(value.isNull(), F.lit("null value"))
-        .when(text.isNull(), F.lit("invalid utf-8"))
-        .when(~is_object(v), F.lit("not a json object"))
-        .when(id_.isNull(), F.lit("bad id"))
-        .when(phone.isNull(), F.lit("bad phone"))
-        .when(F.length(phone) > MAX_PHONE_CHARS, F.lit("phone too long"))
-        .when(dt.isNull(), F.lit("bad datetime"))
-    )
-    ok = error.isNull()
-    return F.struct(
-        F.when(ok, id_).alias("id"),
-        F.when(ok, phone).alias("phone"),
-        F.when(ok, dt).alias("datetime"),
-        error.alias("error"),
-    )
+        F.when(F.col(value).isNull(), F.lit("null value"))
+        .when(F.col("_text").isNull(), F.lit("invalid utf-8"))
+        .when(~F.col("_obj"), F.lit("not a json object"))
+        .when(F.col("_id").isNull(), F.lit("bad id"))
+        .when(F.col("_phone").isNull(), F.lit("bad phone"))
+        .when(F.length(F.col("_phone")) > MAX_PHONE_CHARS, F.lit("phone too long"))
+        .when(F.col("_dt").isNull(), F.lit("bad datetime")))
+    checked = timed.withColumn("error", error)
+    ok = F.col("error").isNull()
+    return checked.withColumns({
+        "id": F.when(ok, F.col("_id")),
+        "phone": F.when(ok, F.col("_phone")),
+        "datetime": F.when(ok, F.col("_dt")),
+    }).drop("_text", "_v", "_obj", "_id", "_phone", "_dt_text", "_dt")

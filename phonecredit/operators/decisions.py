@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from phonecredit.constants import (INCOME_SHARE, INSTALMENT_MONTHS, REASON_BLACKLIST,
                                    REASON_INCOME, RESULT_APPROVED, RESULT_REJECTED)
-from phonecredit.functions.jsonvalue import parse_request_body
+from phonecredit.functions.jsonvalue import with_parsed_request
+from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import broadcast_if_bounded
 from phonecredit.operators.ranking import dense_index
 
@@ -34,11 +35,9 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     Columns other than ``body`` (such as ``received_at``) are carried along.
     """
     extra = [c for c in raw.columns if c not in ("request_id", "url", "body")]
-    parsed = raw.select("request_id", "url", *extra,
-                        parse_request_body(F.col("body"), F.col("url")).alias("p"))
-    return (parsed.select("request_id", "url",
-                          "p.ctn", "p.iin", "p.smartphone_id", "p.income", "p.creation_date",
-                          F.col("p.problem").alias("error"), *extra)
+    parsed = computed_once(with_parsed_request(raw.select("request_id", "url", "body", *extra)))
+    return (parsed.select("request_id", "url", "ctn", "iin", "smartphone_id", "income",
+                          "creation_date", F.col("problem").alias("error"), *extra)
             .dropDuplicates(["request_id"]))
 
 
