@@ -105,32 +105,44 @@ def check_affordability(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
                          is_affordable(F.col("price"), F.col("income")).alias("affordable"))
 
 
-def decide(parsed: DataFrame, blacklist: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Decide every parsed request.
+def rule_columns(listed: Column) -> dict[str, Column]:
+    """error, result and reason of the decision rules, in their fixed order.
 
-    Output keeps the request's columns and adds hits, blacklisted, known,
-    price, result and reason; ``error`` is set for unusable requests, whose
-    result and reason are null.
+    Reads the parse problem from ``error`` and ``known``, ``price`` and
+    ``income``; ``listed`` says whether the phone is on the blacklist.
     """
-    flagged = lookup_price(flag_blacklisted(parsed, blacklist), catalogue)
     problem = F.col("error")
-    listed = F.col("blacklisted")
+    price, income = F.col("price"), F.col("income")
     error = (F.when(problem.isNotNull(), problem)
               .when(listed, F.lit(None).cast("string"))
               .when(~F.col("known"), F.lit("product"))
-              .when(F.col("price").isNull(), F.lit("price"))
-              .when(F.col("income").isNull(), F.lit("income")))
-    decided = flagged.withColumn("error", error)
-    ok = F.col("error").isNull()
-    affordable = is_affordable(F.col("price"), F.col("income"))
-    result = (F.when(~ok, F.lit(None).cast("string"))
+              .when(price.isNull(), F.lit("price"))
+              .when(income.isNull(), F.lit("income")))
+    unusable = problem.isNotNull() | (~listed & (~F.col("known") | price.isNull() | income.isNull()))
+    affordable = is_affordable(price, income)
+    result = (F.when(unusable, F.lit(None).cast("string"))
                .when(listed, F.lit(RESULT_REJECTED))
                .when(~affordable, F.lit(RESULT_REJECTED))
                .otherwise(F.lit(RESULT_APPROVED)))
-    reason = (F.when(~ok, F.lit(None).cast("string"))
+    reason = (F.when(unusable, F.lit(None).cast("string"))
                .when(listed, F.lit(REASON_BLACKLIST))
                .when(~affordable, F.lit(REASON_INCOME)))
-    return decided.withColumn("result", result).withColumn("reason", reason)
+    return {"error": error, "result": result, "reason": reason}
+
+
+def decide(parsed: DataFrame, blacklist: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Decide every parsed request.
+
+    Output keeps the request's columns and adds hits, blacklisted, known,
+    price, result and reason; ``error`` is set for unusable requests, whose
+    result and reason are null.
+    """
+    flagged = lookup_price(flag_blacklisted(parsed, blacklist), catalogue)
+    rules = rule_columns(F.col("blacklisted"))
+    # result and reason read the parse problem, so they are computed before
+    # error is replaced.
+    return flagged.withColumns({"result": rules["result"], "reason": rules["reason"]}) \
+        .withColumn("error", rules["error"])
 
 
 def render_responses(decisions: DataFrame) -> DataFrame:
