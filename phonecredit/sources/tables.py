@@ -12,3 +12,23 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``base_dir`` as ``<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_table_stream(spark: SparkSession, base_dir: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` as a stream of its Parquet files.
+
+    A table stored as a folder streams its files as they appear; a table stored
+    as one file is picked out of ``base_dir`` by name. The schema is taken from
+    the stored files, never inferred from data.
+    """
+    import os
+
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if "://" in path or os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
