@@ -30,30 +30,40 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def text_or_number(v: Column, path: str) -> Column:
+# The helpers below read one field that has already been taken out of its
+# document: ``t`` is its JSON type name, ``s`` its text (a string's content,
+# a number's decimal text) and ``x`` the field itself as a variant.
+
+def text_or_number(t: Column, s: Column) -> Column:
     """A string as it is, a number as its decimal text, anything else null."""
-    t = json_type(v, path)
-    return F.when((t == "STRING") | t.rlike(_NUMBER_TYPE), F.try_variant_get(v, path, "string"))
+    return F.when((t == "STRING") | t.rlike(_NUMBER_TYPE), s)
 
 
-def integer_or_digits(v: Column, path: str) -> Column:
+def integer_or_digits(t: Column, s: Column, x: Column) -> Column:
     """A JSON integer or a string of ASCII digits as a long, else null."""
-    t = json_type(v, path)
-    s = F.try_variant_get(v, path, "string")
-    return F.when(t.rlike(_INTEGER_TYPE), F.try_variant_get(v, path, "bigint")) \
+    return F.when(t.rlike(_INTEGER_TYPE), F.try_variant_get(x, "$", "bigint")) \
         .when((t == "STRING") & s.rlike(_DIGITS), s.try_cast("long"))
 
 
-def number_or_numeric_text(v: Column, path: str) -> Column:
+def number_or_numeric_text(t: Column, s: Column, x: Column) -> Column:
     """A JSON number or a numeric string as a double, else null."""
-    t = json_type(v, path)
-    s = F.try_variant_get(v, path, "string")
-    return F.when(t.rlike(_NUMBER_TYPE), F.try_variant_get(v, path, "double")) \
+    return F.when(t.rlike(_NUMBER_TYPE), F.try_variant_get(x, "$", "double")) \
         .when((t == "STRING") & s.rlike(_NUMERIC_TEXT), F.trim(s).try_cast("double"))
 
 
-def is_json_null(v: Column, path: str) -> Column:
-    return F.coalesce(json_type(v, path) == "VOID", F.lit(False))
+def _with_fields(df: DataFrame, doc: str, fields: dict[str, str]) -> DataFrame:
+    """Take each field out of the parsed document once, then its type and
+    text once, each stage in its own projection."""
+    v = F.col(doc)
+    taken = df.withColumns({f"_x_{n}": F.variant_get(v, p, "variant") for n, p in fields.items()})
+    return taken.withColumns({
+        **{f"_t_{n}": F.schema_of_variant(F.col(f"_x_{n}")) for n in fields},
+        **{f"_s_{n}": F.try_variant_get(F.col(f"_x_{n}"), "$", "string") for n in fields},
+    })
+
+
+def _drop_fields(df: DataFrame, fields) -> DataFrame:
+    return df.drop(*[f"_{k}_{n}" for n in fields for k in ("x", "t", "s")])
 
 
 def with_parsed_request(df: DataFrame, body: str = "body", url: str = "url") -> DataFrame:
@@ -64,39 +74,45 @@ def with_parsed_request(df: DataFrame, body: str = "body", url: str = "url") ->
     characters), 'type' (smartphoneID or income of an unusable type). When
     ``problem`` is set the other fields are null.
 
-    The work is staged in separate projections so that each JSON value is
-    parsed once and every intermediate is computed once.
+    Each body is parsed once (its keys come from the parsed object); every
+    field is then taken out, typed and cast once, each stage in its own
+    projection, all inside whole-stage code generation.
     """
-    v = F.col("_v")
-    parsed = df.withColumns({"_v": F.try_parse_json(F.col(body)),
-                             "_keys": F.json_object_keys(F.col(body))})
-    typed = parsed.withColumns({
-        "_ctn": text_or_number(v, "$.ctn"),
-        "_sid": integer_or_digits(v, "$.smartphoneID"),
-        "_sid_null": is_json_null(v, "$.smartphoneID"),
-        "_inc": number_or_numeric_text(v, "$.income"),
-        "_inc_null": is_json_null(v, "$.income"),
-        "_iin": F.try_variant_get(v, "$.iin", "string"),
-        "_cd": F.try_variant_get(v, "$.creationDate", "string"),
+    fields = {"ctn": "$.ctn", "sid": "$.smartphoneID", "inc": "$.income",
+              "iin": "$.iin", "cd": "$.creationDate"}
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    keyed = parsed.withColumn(
+        "_keys", F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")))
+    staged = _with_fields(keyed, "_v", fields)
+    t = {n: F.col(f"_t_{n}") for n in fields}
+    s = {n: F.col(f"_s_{n}") for n in fields}
+    x = {n: F.col(f"_x_{n}") for n in fields}
+    typed = staged.withColumns({
+        "_ctn": text_or_number(t["ctn"], s["ctn"]),
+        "_sid": integer_or_digits(t["sid"], s["sid"], x["sid"]),
+        "_sid_null": F.coalesce(t["sid"] == "VOID", F.lit(False)),
+        "_inc": number_or_numeric_text(t["inc"], s["inc"], x["inc"]),
+        "_inc_null": F.coalesce(t["inc"] == "VOID", F.lit(False)),
     })
     expected = F.array(*[F.lit(k) for k in sorted(REQUEST_KEYS)])
     ctn = F.col("_ctn")
     problem = (
-        F.when(v.isNull() | F.col("_keys").isNull(), F.lit("json"))
-        .when(F.array_sort(F.col("_keys")) != expected, F.lit("keys"))
+        F.when(F.col("_v").isNull() | F.col("_keys").isNull(), F.lit("json"))
+        .when(F.sort_array(F.col("_keys")) != expected, F.lit("keys"))
         .when(F.length(F.col(url)) > MAX_URL_CHARS, F.lit("url"))
         .when(ctn.isNull() | (F.length(ctn) > MAX_PHONE_CHARS), F.lit("ctn"))
         .when(~((F.col("_sid").isNotNull() | F.col("_sid_null"))
                 & (F.col("_inc").isNotNull() | F.col("_inc_null"))), F.lit("type")))
     checked = typed.withColumn("problem", problem)
     ok = F.col("problem").isNull()
-    return checked.withColumns({
+    out = checked.withColumns({
         "ctn": F.when(ok, F.col("_ctn")),
-        "iin": F.when(ok, F.col("_iin")),
+        "iin": F.when(ok, s["iin"]),
         "smartphone_id": F.when(ok, F.col("_sid")),
         "income": F.when(ok, F.col("_inc")),
-        "creation_date": F.when(ok, F.col("_cd")),
-    }).drop("_v", "_keys", "_ctn", "_sid", "_sid_null", "_inc", "_inc_null", "_iin", "_cd")
+        "creation_date": F.when(ok, s["cd"]),
+    })
+    return _drop_fields(out, fields).drop("_v", "_keys", "_ctn", "_sid", "_sid_null", "_inc", "_inc_null")
 
 
 def with_blacklist_value(df: DataFrame, value: str = "value") -> DataFrame:
@@ -108,17 +124,17 @@ def with_blacklist_value(df: DataFrame, value: str = "value") -> DataFrame:
     Extra fields are ignored. ``error`` names the first problem; when it is set
     the other fields are null.
     """
-    v = F.col("_v")
+    fields = {"id": "$.id", "phone": "$.phone", "dt": "$.datetime"}
     decoded = df.withColumn("_text", utf8_text(F.col(value)))
     parsed = decoded.withColumn("_v", F.try_parse_json(F.col("_text")))
-    typed = parsed.withColumns({
-        "_obj": is_object(v),
-        "_id": integer_or_digits(v, "$.id"),
-        "_phone": text_or_number(v, "$.phone"),
-        "_dt_text": F.when(json_type(v, "$.datetime") == "STRING",
-                           F.try_variant_get(v, "$.datetime", "string")),
+    staged = _with_fields(parsed.withColumn("_obj", is_object(F.col("_v"))), "_v", fields)
+    t = {n: F.col(f"_t_{n}") for n in fields}
+    s = {n: F.col(f"_s_{n}") for n in fields}
+    typed = staged.withColumns({
+        "_id": integer_or_digits(t["id"], s["id"], F.col("_x_id")),
+        "_phone": text_or_number(t["phone"], s["phone"]),
+        "_dt": parse_datetime_text(F.when(t["dt"] == "STRING", s["dt"])),
     })
-    timed = typed.withColumn("_dt", parse_datetime_text(F.col("_dt_text")))
     error = (
         F.when(F.col(value).isNull(), F.lit("null value"))
         .when(F.col("_text").isNull(), F.lit("invalid utf-8"))
@@ -127,10 +143,11 @@ def with_blacklist_value(df: DataFrame, value: str = "value") -> DataFrame:
         .when(F.col("_phone").isNull(), F.lit("bad phone"))
         .when(F.length(F.col("_phone")) > MAX_PHONE_CHARS, F.lit("phone too long"))
         .when(F.col("_dt").isNull(), F.lit("bad datetime")))
-    checked = timed.withColumn("error", error)
+    checked = typed.withColumn("error", error)
     ok = F.col("error").isNull()
-    return checked.withColumns({
+    out = checked.withColumns({
         "id": F.when(ok, F.col("_id")),
         "phone": F.when(ok, F.col("_phone")),
         "datetime": F.when(ok, F.col("_dt")),
-    }).drop("_text", "_v", "_obj", "_id", "_phone", "_dt_text", "_dt")
+    })
+    return _drop_fields(out, fields).drop("_text", "_v", "_obj", "_id", "_phone", "_dt")

@@ -20,6 +20,7 @@ from phonecredit.functions.jsonvalue import with_blacklist_value
 from phonecredit.functions.text import is_ten_digit_phone
 from phonecredit.functions.timefmt import checked_ntz, format_datetime, parse_datetime_text
 from phonecredit.operators.fences import computed_once
+from phonecredit.operators.layout import spread_rows
 
 BLACKLIST_COLUMNS = ["id", "phone", "datetime"]
 MAX_ID = 4_294_967_295
@@ -104,7 +105,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Topic messages -> key_id, id, phone, datetime, error, keeping the
     message's other columns. The key never changes the id."""
     keep = [c for c in messages.columns if c not in ("key", "value")]
-    keyed = messages.withColumn("key_id", unsigned_big_endian(F.col("key")))
+    keyed = spread_rows(messages).withColumn("key_id", unsigned_big_endian(F.col("key")))
     return computed_once(with_blacklist_value(keyed).select(
         *keep, "key", "key_id", "id", "phone", "datetime", "error"))
 

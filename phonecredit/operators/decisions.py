@@ -19,6 +19,7 @@ from phonecredit.constants import (INCOME_SHARE, INSTALMENT_MONTHS, REASON_BLACK
 from phonecredit.functions.jsonvalue import with_parsed_request
 from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import broadcast_if_bounded
+from phonecredit.operators.layout import spread_rows
 from phonecredit.operators.ranking import dense_index
 
 PARSED_COLUMNS = ["request_id", "url", "ctn", "iin", "smartphone_id", "income",
@@ -30,15 +31,18 @@ AUDIT_COLUMNS = ["id", "url", "ctn", "result", "log_timestamp"]
 def parse_requests(raw: DataFrame) -> DataFrame:
     """Raw requests (request_id, url, body, ...) -> one typed row per request_id.
 
-    Copies of a request are identical, so the body is parsed first (a narrow
-    step) and only the compact typed rows are shuffled to drop the copies.
+    The body is parsed first (a narrow step) and only the compact typed rows
+    are shuffled to drop the copies.
     Columns other than ``body`` (such as ``received_at``) are carried along.
     """
     extra = [c for c in raw.columns if c not in ("request_id", "url", "body")]
-    parsed = computed_once(with_parsed_request(raw.select("request_id", "url", "body", *extra)))
+    spread = spread_rows(raw.select("request_id", "url", "body", *extra))
+    parsed = computed_once(with_parsed_request(spread).drop("body"))
+    # Copies of a request are identical rows, so a hash-based distinct over
+    # the compact parsed columns removes them without sorting.
     return (parsed.select("request_id", "url", "ctn", "iin", "smartphone_id", "income",
                           "creation_date", F.col("problem").alias("error"), *extra)
-            .dropDuplicates(["request_id"]))
+            .distinct())
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
