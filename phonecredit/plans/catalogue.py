@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phonecredit.operators import catalogue as ops
 from phonecredit.session import work_dir
@@ -230,3 +231,16 @@ GROUP BY m.seller
 """
 
 OFFERS_CSV_ROUND_TRIP_SQL = "SELECT title, price, seller, ram, memory FROM offers"
+
+
+def match_offer_titles_to_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    from phonecredit.operators.matching import match_titles
+    return match_titles(_offers(spark, base), _stored(spark, base))
+
+
+def impute_missing_prices(spark: SparkSession, base: str) -> DataFrame:
+    from phonecredit.operators.matching import impute_prices, models_without_price
+    priced, missing = models_without_price(_offers(spark, base), _stored(spark, base))
+    return impute_prices(priced, missing).select(
+        "smartphone_id", F.col("brand").alias("smartphone_brand"),
+        F.col("model").alias("smartphone_model"), "offers", "estimated_price", "method", "support")
