@@ -19,7 +19,7 @@ def test_perturbed_titles_find_their_model(spark, small_base):
     variants = [
         F.lower(original),
         F.regexp_replace(original, " ", "  "),
-        F.regexp_replace(original, " ", " "),
+        F.regexp_replace(original, " ", "\u00a0"),
         F.concat(original, F.lit(" ")),
         F.concat(original, F.lit(' 6.7" экран, NFC')),
     ]
