@@ -9,7 +9,7 @@ from phonecredit.sources.csv_io import read_text_csv, write_csv
 
 OFFERS = [("Acme One 5G", "100"), ("Acme One 5G", "101"), ("acme One 5G", "300"),
           ("Solo", "50"), ("Solo", "junk"), (" Acme One", "10"), ("Acme  One", "20"),
-          ("Acme Void", "junk"), (None, "5"), ("Acme Nbsp X", "7"), ("Big Num", "99999999999")]
+          ("Acme Void", "junk"), (None, "5"), ("Acme\u00a0Nbsp X", "7"), ("Big Num", "99999999999")]
 
 
 def _offers(spark, rows=OFFERS):
@@ -24,7 +24,7 @@ def test_brand_model_and_price(spark):
     assert got == {("Acme", "One 5G"): (2, 2, 100), ("acme", "One 5G"): (1, 1, 300),
                    ("Solo", ""): (2, 1, 50), ("", "Acme One"): (1, 1, 10), ("Acme", " One"): (1, 1, 20),
                    ("Acme", "Void"): (1, 0, None), (None, None): (1, 1, 5),
-                   ("Acme Nbsp", "X"): (1, 1, 7), ("Big", "Num"): (1, 1, None)}
+                   ("Acme\u00a0Nbsp", "X"): (1, 1, 7), ("Big", "Num"): (1, 1, None)}
 
 
 def test_ids_are_dense_ordered_and_independent_of_partitioning(spark):
@@ -53,10 +53,10 @@ def test_upsert_keeps_ids(spark):
 
 
 def test_title_variants(spark):
-    rows = [("Acme One", "1"), ("acme  one", "1"), ("ACME One ", "1"), ("acme one", "1"),
+    rows = [("Acme One", "1"), ("acme  one", "1"), ("ACME\u00a0One ", "1"), ("acme one", "1"),
             ("Solo", "1"), ("   ", "1")]
     got = {r.norm: (r.variants, r.offers, r.canonical) for r in ops.merge_title_variants(_offers(spark, rows)).collect()}
-    assert got == {"acme one": (4, 4, "ACME One ")}
+    assert got == {"acme one": (4, 4, "ACME\u00a0One ")}
 
 
 def test_csv_round_trip_keeps_awkward_titles(spark, scratch):
