@@ -3,10 +3,12 @@
 Each valid request links its phone (ctn) to its national id (iin); phones that
 share an id, directly or through other phones, belong to one customer. The
 components come from minimum-label propagation over the bipartite edge list:
-every phone starts with its own text as label, each round an id takes the
-least label of its phones and each phone the least label of its ids, until no
-label changes. Every round is two joins and two aggregations on the edges, and
-the labels are checkpointed each round so lineage stays short.
+every phone starts with its own text as label; each round an id takes the
+least label of its phones, each phone the least label of its ids and then the
+label of that label (pointer jumping, so long chains settle in a number of
+rounds that grows with the logarithm of their length). Rounds stop when no
+label changes. Each round is a few joins and aggregations over the edges,
+and the labels are checkpointed every round so lineage stays short.
 """
 
 from __future__ import annotations
@@ -33,9 +35,15 @@ def phone_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         id_labels = (links.join(labels, "ctn").groupBy("iin").agg(F.min("label").alias("id_label")))
         proposed = (links.join(id_labels, "iin").groupBy("ctn")
                     .agg(F.min("id_label").alias("proposed")))
-        updated = (labels.join(proposed, "ctn", "left")
-                   .select("ctn", F.least("label", "proposed").alias("label"),
-                           (F.col("proposed") < F.col("label")).alias("_moved"))
+        stepped = (labels.join(proposed, "ctn", "left")
+                   .select("ctn", "label", F.least("label", "proposed").alias("next")))
+        # Pointer jumping: a phone also takes the label of its new label,
+        # which roughly halves the remaining distance every round.
+        hop = stepped.select(F.col("ctn").alias("_via"), F.col("next").alias("_hop"))
+        updated = (stepped.join(hop, stepped["next"] == hop["_via"], "left")
+                   .select("ctn", F.least("next", "_hop").alias("next"), "label")
+                   .select("ctn", F.col("next").alias("label"),
+                           (F.col("next") < F.col("label")).alias("_moved"))
                    .checkpoint(eager=True))
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
