@@ -87,9 +87,23 @@ def render_responses(spark: SparkSession, base: str) -> DataFrame:
     return ops.render_responses(decided(spark, base))
 
 
-def audit_rows(spark: SparkSession, base: str, now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
+def run_audit_rows(spark: SparkSession, base: str, audit_table: str,
+                   now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
+    """Append one audit row per decision to ``audit_table`` (created when
+    absent), ids continuing after the largest id of the stored request_log.
+    Returns the appended rows."""
     last = ops.last_log_id(read_table(spark, base, "request_log"))
-    return ops.audit_rows(decided(spark, base), last, ops.audit_clock(now))
+    rows = ops.audit_rows(decided(spark, base), last, ops.audit_clock(now))
+    staged = f"{audit_table}_staged"
+    rows.write.mode("overwrite").parquet(staged)
+    appended = spark.read.parquet(staged)
+    appended.write.mode("append").parquet(audit_table)
+    return appended
+
+
+def audit_rows(spark: SparkSession, base: str, now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
+    """Audit rows appended to a fresh audit table in a work folder."""
+    return run_audit_rows(spark, base, f"{work_dir(spark, 'audit_rows')}/request_log", now)
 
 
 def _counts_by_result(prefix_cols: list) -> list:

@@ -76,3 +76,21 @@ def test_hourly_counts_equal_batch(spark, small_base, scratch):
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("error").isNull()).alias("valid"),
         F.count_distinct(F.when(F.col("error").isNull(), F.col("phone"))).alias("phones")))
     assert got == want
+
+
+def test_first_listing_per_phone_equals_batch(spark, small_base, scratch):
+    folder = _split_into_files(spark, table_path(small_base, "blacklist_messages"),
+                               os.path.join(scratch, "topic"), "timestamp")
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema) \
+        .option("maxFilesPerTrigger", "1").parquet(folder)
+    sink, ckpt = os.path.join(scratch, "phones"), os.path.join(scratch, "ckpt")
+    bl_stream.start_updates(bl_stream.first_listing_per_phone(stream), sink, ckpt).awaitTermination()
+    got = rows_of_spark(bl_stream.settled_first_listings(spark, sink))
+    valid = bl_ops.decode_messages(read_table(spark, small_base, "blacklist_messages")) \
+        .where(F.col("error").isNull())
+    first = F.min(F.struct("timestamp", "partition", "offset", "id", "datetime"))
+    want = rows_of_spark(valid.groupBy("phone").agg(first.alias("f")).select(
+        "phone", "f.id", "f.datetime", "f.partition", "f.offset", "f.timestamp"))
+    assert got == want
+    bl_stream.start_updates(bl_stream.first_listing_per_phone(stream), sink, ckpt).awaitTermination()
+    assert rows_of_spark(bl_stream.settled_first_listings(spark, sink)) == want
