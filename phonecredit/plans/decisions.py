@@ -11,6 +11,7 @@ from phonecredit.constants import (DEFAULT_AUDIT_NOW, REASON_BLACKLIST, REASON_I
 from phonecredit.operators import decisions as ops
 from phonecredit.operators.joins import broadcast_if_bounded
 from phonecredit.session import work_dir
+from phonecredit.sources.jdbc import append_table
 from phonecredit.sources.tables import read_table
 
 
@@ -56,14 +57,17 @@ def decide_requests_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_decide_requests(spark: SparkSession, base: str, out_dir: str,
-                        audit_table: str | None = None, now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
+                        audit_table: str | None = None, now: str = DEFAULT_AUDIT_NOW,
+                        audit_jdbc: dict | None = None) -> DataFrame:
     """The decision job: decide every request once and write each output from
     the stored decisions.
 
     Writes under ``out_dir``: ``decisions`` (all rows), ``quarantine`` (error
     rows), ``responses`` (one JSON response per decision) and appends audit rows
     to ``audit_table`` (default ``out_dir/audit``), ids continuing after the
-    largest id of the stored request_log. Returns the decisions read back.
+    largest id of the stored request_log; with ``audit_jdbc`` (the arguments
+    of ``sources.jdbc.append_table``: url, table, driver) the same rows are
+    appended to a database table too. Returns the decisions read back.
     """
     decisions_path = f"{out_dir}/decisions"
     decided(spark, base).write.mode("overwrite").parquet(decisions_path)
@@ -74,7 +78,11 @@ def run_decide_requests(spark: SparkSession, base: str, out_dir: str,
     ops.render_responses(stored).write.mode("overwrite").parquet(f"{out_dir}/responses")
     last = ops.last_log_id(read_table(spark, base, "request_log"))
     audit = ops.audit_rows(stored, last, ops.audit_clock(now))
-    audit.write.mode("append").parquet(audit_table or f"{out_dir}/audit")
+    audit.write.mode("overwrite").parquet(f"{out_dir}/audit_staged")
+    staged = spark.read.parquet(f"{out_dir}/audit_staged")
+    staged.write.mode("append").parquet(audit_table or f"{out_dir}/audit")
+    if audit_jdbc:
+        append_table(staged, **audit_jdbc)
     return stored.select(*ops.DECISION_COLUMNS)
 
 

@@ -186,3 +186,26 @@ def test_load_from_dumps_appends(spark, scratch):
                                              os.path.join(scratch, "run")).collect()
     assert len(appended) == 2
     assert spark.read.parquet(table).count() == 3
+
+
+def test_export_csv_files_read_back(spark, scratch):
+    from phonecredit.sources.csv_io import read_blacklist_csv
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "users_1.csv"), "w", encoding="utf-8") as f:
+        f.write('id,phone,datetime\n1,"0123456789",2026-3-5 7:4:9\nx,7000000001,2026-01-01 00:00:00\n')
+    rows = read_blacklist_csv(spark, folder)
+    checked = {r.id: r.problem for r in ops.check_exports(rows).collect()}
+    assert checked == {"1": None, "x": "id"}
+    assert rows.where("phone = '0123456789'").count() == 1
+
+
+def test_audit_rows_reach_a_database_table(spark, small_base, scratch):
+    from phonecredit.plans.decisions import run_decide_requests
+    from phonecredit.sources.jdbc import EMBEDDED_DERBY_DRIVER, embedded_url, read_jdbc_table
+    url = embedded_url("audit_test")
+    jdbc = {"url": url, "table": "LOGS", "driver": EMBEDDED_DERBY_DRIVER}
+    decided = run_decide_requests(spark, small_base, os.path.join(scratch, "run"), audit_jdbc=jdbc)
+    in_db = read_jdbc_table(spark, url, "LOGS", EMBEDDED_DERBY_DRIVER)
+    assert in_db.count() == decided.where("error IS NULL").count()
+    assert in_db.agg({"ID": "min"}).first()[0] >= 1
