@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonecredit.operators import catalogue as ops
+from phonecredit.operators.matching import impute_prices, match_titles, models_without_price
 from phonecredit.session import work_dir
 from phonecredit.sources.csv_io import read_text_csv, write_csv
 from phonecredit.sources.jdbc import EMBEDDED_DERBY_DRIVER, embedded_url, overwrite_table
@@ -234,12 +235,10 @@ OFFERS_CSV_ROUND_TRIP_SQL = "SELECT title, price, seller, ram, memory FROM offer
 
 
 def match_offer_titles_to_catalogue(spark: SparkSession, base: str) -> DataFrame:
-    from phonecredit.operators.matching import match_titles
     return match_titles(_offers(spark, base), _stored(spark, base))
 
 
 def impute_missing_prices(spark: SparkSession, base: str) -> DataFrame:
-    from phonecredit.operators.matching import impute_prices, models_without_price
     priced, missing = models_without_price(_offers(spark, base), _stored(spark, base))
     return impute_prices(priced, missing).select(
         "smartphone_id", F.col("brand").alias("smartphone_brand"),

@@ -3,11 +3,12 @@ and request_log."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from phonecredit.constants import (DEFAULT_AUDIT_NOW, REASON_BLACKLIST, REASON_INCOME,
                                    RESULT_APPROVED, RESULT_REJECTED)
+from phonecredit.functions.timefmt import utc_date
 from phonecredit.operators import decisions as ops
 from phonecredit.operators.joins import broadcast_if_bounded
 from phonecredit.session import work_dir
@@ -114,9 +115,10 @@ def audit_rows(spark: SparkSession, base: str, now: str = DEFAULT_AUDIT_NOW) ->
     return run_audit_rows(spark, base, f"{work_dir(spark, 'audit_rows')}/request_log", now)
 
 
-def _counts_by_result(prefix_cols: list) -> list:
-    result, reason, error = F.col("result"), F.col("reason"), F.col("error")
-    return prefix_cols + [
+def _outcome_counts() -> list[Column]:
+    """Approvals and rejections by reason."""
+    result, reason = F.col("result"), F.col("reason")
+    return [
         F.count_if(result == RESULT_APPROVED).alias("approved"),
         F.count_if((result == RESULT_REJECTED) & (reason == REASON_BLACKLIST)).alias("rejected_blacklist"),
         F.count_if((result == RESULT_REJECTED) & (reason == REASON_INCOME)).alias("rejected_income"),
@@ -124,9 +126,8 @@ def _counts_by_result(prefix_cols: list) -> list:
 
 
 def decisions_by_day(spark: SparkSession, base: str) -> DataFrame:
-    from phonecredit.functions.timefmt import utc_date
     rows = decided(spark, base).withColumn("day", utc_date("received_at"))
-    agg = rows.groupBy("day").agg(*_counts_by_result([F.count(F.lit(1)).alias("requests")]),
+    agg = rows.groupBy("day").agg(F.count(F.lit(1)).alias("requests"), *_outcome_counts(),
                                   F.count_if(F.col("error").isNotNull()).alias("errors"))
     decided_n = F.col("approved") + F.col("rejected_blacklist") + F.col("rejected_income")
     return agg.select("day", "requests", "approved", "rejected_blacklist", "rejected_income", "errors",
@@ -135,8 +136,7 @@ def decisions_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def approval_rate_by_model(spark: SparkSession, base: str) -> DataFrame:
     rows = decided(spark, base).where(F.col("error").isNull() & F.col("known"))
-    per_id = rows.groupBy("smartphone_id").agg(
-        *_counts_by_result([F.count(F.lit(1)).alias("decisions")]))
+    per_id = rows.groupBy("smartphone_id").agg(F.count(F.lit(1)).alias("decisions"), *_outcome_counts())
     catalogue = read_table(spark, base, "smartphones").select(
         "smartphone_id", "smartphone_brand", "smartphone_model")
     return per_id.join(catalogue, "smartphone_id").select(
@@ -146,7 +146,6 @@ def approval_rate_by_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejection_reasons_by_brand(spark: SparkSession, base: str) -> DataFrame:
-    from pyspark.sql import Window
     rows = decided(spark, base).where((F.col("result") == RESULT_REJECTED) & F.col("known"))
     catalogue = read_table(spark, base, "smartphones").select(
         "smartphone_id", F.col("smartphone_brand").alias("brand"))
@@ -182,14 +181,12 @@ def top_requested_models(spark: SparkSession, base: str, top: int = 20) -> DataF
     ranked = (counts.join(catalogue, "smartphone_id")
               .orderBy(F.col("requests").desc(), F.col("smartphone_id").asc())
               .limit(top))
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("requests").desc(), F.col("smartphone_id").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "smartphone_id",
                          "smartphone_brand", "smartphone_model", "requests")
 
 
 def top_requesting_phones(spark: SparkSession, base: str, top: int = 100) -> DataFrame:
-    from pyspark.sql import Window
     rows = decided(spark, base).where(F.col("ctn").isNotNull())
     per = rows.groupBy("ctn").agg(
         F.count(F.lit(1)).alias("requests"),

@@ -14,7 +14,7 @@ from phonecredit.operators.components import linked_to_blacklist, phone_componen
 from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import broadcast_if_bounded
 from phonecredit.operators.ranking import running_max_before
-from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, _parsed, decided
+from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, _parsed
 from phonecredit.sources.tables import read_table
 
 NO_PHONE = "None"  # what the audit log holds for a request without a phone
