@@ -207,6 +207,19 @@ def latest_decision_per_phone(spark: SparkSession, base: str) -> DataFrame:
             .select("ctn", "d.request_id", "d.received_at", "d.result", "d.reason", "decisions"))
 
 
+def catalogue_coverage_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of receipt: valid requests, how many name a catalogue id,
+    how many of those have a price, and the priced share. A falling share
+    means the catalogue lags behind what customers ask for."""
+    valid = ops.lookup_price(ops.valid_requests(_parsed(spark, base)),
+                             read_table(spark, base, "smartphones"))
+    per_day = valid.groupBy(utc_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("known")).alias("known"),
+        F.count_if(F.col("known") & F.col("price").isNotNull()).alias("priced"))
+    return per_day.withColumn("priced_share", F.col("priced") / F.col("requests"))
+
+
 def income_bands_by_result(spark: SparkSession, base: str, width: int = 50_000) -> DataFrame:
     rows = decided(spark, base).where(F.col("error").isNull() & F.col("income").isNotNull())
     band = (F.floor(F.col("income") / F.lit(float(width))) * F.lit(width)).cast("long")
@@ -424,3 +437,11 @@ SELECT request_id,
             ELSE json_object('result', result, 'reason', reason) END::VARCHAR AS response
 FROM decided WHERE error IS NULL
 """
+
+CATALOGUE_COVERAGE_BY_DAY_SQL = DECIDED_REQUESTS_CTE + """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE known) AS known,
+       count(*) FILTER (WHERE known AND price IS NOT NULL) AS priced,
+       (count(*) FILTER (WHERE known AND price IS NOT NULL))::DOUBLE / count(*) AS priced_share
+FROM joined WHERE error IS NULL GROUP BY 1
+"""
