@@ -12,14 +12,17 @@ from phonecredit.constants import RESULT_APPROVED, RESULT_REJECTED
 from phonecredit.operators import decisions as ops
 
 
-def _earlier_batches(spark, root: str, batch_id: int) -> DataFrame | None:
+def _last_id_before(spark, marks_root: str, batch_id: int) -> int | None:
+    """Largest audit id written by batches before ``batch_id``, from the
+    one-row marks those batches left (one row per batch, never the rows)."""
     if batch_id == 0:
         return None
     try:
-        stored = spark.read.parquet(root)
+        marks = spark.read.parquet(marks_root)
     except AnalysisException:
         return None
-    return stored.where(F.col("batch_id") < batch_id)
+    top = marks.where(F.col("batch_id") < batch_id).agg(F.max("last_id")).first()[0]
+    return int(top) if top is not None else None
 
 
 def start_decision_stream(requests: DataFrame, load_blacklist: Callable[[], DataFrame],
@@ -29,23 +32,22 @@ def start_decision_stream(requests: DataFrame, load_blacklist: Callable[[], Data
                           available_now: bool = True):
     """Decide requests micro-batch by micro-batch.
 
+    Copies of a request are dropped by streaming de-duplication on request_id
+    before the batches are formed; the ids seen live in the checkpointed state,
+    so a copy arriving in a later batch (or after a restart) is still dropped.
     For every batch the blacklist and catalogue are loaded again, so an update
-    counts from the next batch on. Requests decided by an earlier batch are
-    skipped, so a request whose copies arrive in different batches is decided
-    once. Each batch writes ``decisions``, ``quarantine``, ``responses`` and
-    ``audit`` folders named ``batch_id=<n>`` with overwrite, so a retried batch
-    replaces its own output. Audit ids continue after the largest id of the
-    stored log and of earlier batches.
+    counts from the next batch on. Each batch writes ``decisions``,
+    ``quarantine``, ``responses`` and ``audit`` folders named
+    ``batch_id=<n>`` with overwrite, so a retried batch replaces its own
+    output. Audit ids continue after the largest id of the stored log and of
+    earlier batches, which each leave a one-row mark of their last id.
     """
     decisions_root = f"{out_dir}/decisions"
-    audit_root = f"{out_dir}/audit"
+    marks_root = f"{out_dir}/audit_marks"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = ops.parse_requests(batch.select("request_id", "url", "body", "received_at"))
-        earlier = _earlier_batches(spark, decisions_root, batch_id)
-        if earlier is not None:
-            parsed = parsed.join(earlier.select("request_id"), "request_id", "left_anti")
         folder = f"{decisions_root}/batch_id={batch_id}"
         ops.decide(parsed, load_blacklist(), load_catalogue()).write.mode("overwrite").parquet(folder)
         stored = spark.read.parquet(folder)
@@ -54,13 +56,17 @@ def start_decision_stream(requests: DataFrame, load_blacklist: Callable[[], Data
         ops.render_responses(stored).write.mode("overwrite") \
             .parquet(f"{out_dir}/responses/batch_id={batch_id}")
         last = ops.last_log_id(load_request_log())
-        earlier_audit = _earlier_batches(spark, audit_root, batch_id)
-        if earlier_audit is not None:
-            last = max(last, ops.last_log_id(earlier_audit))
-        ops.audit_rows(stored, last, now).write.mode("overwrite") \
-            .parquet(f"{audit_root}/batch_id={batch_id}")
-
-    writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        earlier = _last_id_before(spark, marks_root, batch_id)
+        if earlier is not None:
+            last = max(last, earlier)
+        audit_folder = f"{out_dir}/audit/batch_id={batch_id}"
+        ops.audit_rows(stored, last, now).write.mode("overwrite").parquet(audit_folder)
+        written = spark.read.parquet(audit_folder).agg(F.max("id")).first()[0]
+        spark.createDataFrame([(written if written is not None else last,)], "last_id long") \
+            .write.mode("overwrite").parquet(f"{marks_root}/batch_id={batch_id}")
+
+    distinct = requests.dropDuplicates(["request_id"])
+    writer = distinct.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
