@@ -209,3 +209,16 @@ def test_audit_rows_reach_a_database_table(spark, small_base, scratch):
     in_db = read_jdbc_table(spark, url, "LOGS", EMBEDDED_DERBY_DRIVER)
     assert in_db.count() == decided.where("error IS NULL").count()
     assert in_db.agg({"ID": "min"}).first()[0] >= 1
+
+
+def test_dump_files_from_storage(spark, scratch):
+    from phonecredit.sources.dumps import read_dump_files
+    folder = os.path.join(scratch, "dumps")
+    os.makedirs(folder)
+    record = bytes.fromhex(GOOD[0][0])
+    with open(os.path.join(folder, "users_1.bin"), "wb") as f:
+        f.write(record * 3 + record[:7])
+    with open(os.path.join(folder, "notes.txt"), "wb") as f:
+        f.write(b"not a dump")
+    rows = ops.unpack_blacklist(read_dump_files(spark, folder)).collect()
+    assert len(rows) == 3 and all(r.id == 1 and r.error is None for r in rows)
