@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-# An input is spread only when it has fewer than 1/IDLE_FACTOR as many
+# An input is spread only when it has at most 1/IDLE_FACTOR as many
 # partitions as there are cores.
 IDLE_FACTOR = 4
 
@@ -15,7 +15,7 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     work (JSON or HTML parsing).
 
     A large input already arrives in many partitions and is returned as it is
-    (so are inputs that would keep at least a quarter of the cores busy). An
+    (so are inputs that would keep more than a quarter of the cores busy). An
     input stored as a few large files or row groups would otherwise be parsed
     by one or two tasks; it is redistributed round-robin over the cluster's
     cores (default: the context's default parallelism). A streaming input
@@ -25,6 +25,6 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     # Only an input that would leave most cores idle is worth a shuffle.
-    if df.rdd.getNumPartitions() * IDLE_FACTOR >= target:
+    if df.rdd.getNumPartitions() * IDLE_FACTOR > target:
         return df
     return df.repartition(target)
