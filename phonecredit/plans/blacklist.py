@@ -155,6 +155,16 @@ def load_blacklist_from_dumps(spark: SparkSession, base: str) -> DataFrame:
     return run_load_blacklist_from_dumps(_dumps(spark, base), table_path, out)
 
 
+def blacklist_dumps_vs_topic(spark: SparkSession, base: str) -> DataFrame:
+    """Entries whose count differs between the valid records of the dump files
+    and the valid messages of the topic: dumps that were never published, or
+    messages with no dump behind them."""
+    dump_rows = ops.unpack_blacklist(_dumps(spark, base)).where(F.col("error").isNull())
+    topic_rows = ops.ingest_rows(_messages(spark, base))
+    return ops.reconcile(dump_rows, topic_rows).withColumnsRenamed(
+        {"in_topic": "in_dumps", "in_table": "in_topic"})
+
+
 # Reference SQL (DuckDB) for the blacklist table reports.
 
 CURRENT_BLACKLIST_SQL = """

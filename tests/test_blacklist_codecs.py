@@ -222,3 +222,18 @@ def test_dump_files_from_storage(spark, scratch):
         f.write(b"not a dump")
     rows = ops.unpack_blacklist(read_dump_files(spark, folder)).collect()
     assert len(rows) == 3 and all(r.id == 1 and r.error is None for r in rows)
+
+
+def test_dumps_vs_topic_counts_differences(spark, small_base):
+    from collections import Counter
+
+    from phonecredit.plans.blacklist import blacklist_dumps_vs_topic
+    dumps = spark.read.parquet(table_path(small_base, "blacklist_dumps"))
+    messages = spark.read.parquet(table_path(small_base, "blacklist_messages"))
+    a = Counter(tuple(r) for r in ops.unpack_blacklist(dumps).where("error IS NULL")
+                .select("id", "phone", "datetime").collect())
+    b = Counter(tuple(r) for r in ops.ingest_rows(messages).collect())
+    want = {k: (a[k], b[k]) for k in set(a) | set(b) if a[k] != b[k]}
+    got = {(r.id, r.phone, r.datetime): (r.in_dumps, r.in_topic)
+           for r in blacklist_dumps_vs_topic(spark, small_base).collect()}
+    assert got == want
