@@ -165,7 +165,7 @@ def blacklist_dumps_vs_topic(spark: SparkSession, base: str) -> DataFrame:
         {"in_topic": "in_dumps", "in_table": "in_topic"})
 
 
-# Reference SQL (DuckDB) for the blacklist table reports.
+# Expected-result SQL (DuckDB) for the blacklist table reports.
 
 CURRENT_BLACKLIST_SQL = """
 SELECT phone, count(*) AS row_count, count(DISTINCT (id, datetime)) AS entries,

@@ -110,7 +110,7 @@ def offers_csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return read_text_csv(spark, folder, OFFER_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the offer and catalogue queries.
+# Expected-result SQL (DuckDB) for the offer and catalogue queries.
 OFFER_MODELS_CTE = r"""
 WITH m AS (
   SELECT *,

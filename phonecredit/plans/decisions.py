@@ -227,7 +227,7 @@ def income_bands_by_result(spark: SparkSession, base: str, width: int = 50_000)
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-# Reference SQL (DuckDB) for the decision queries, over tables registered as
+# Expected-result SQL (DuckDB) for the decision queries, over tables registered as
 # views under their own names. Tests compare each query with its statement.
 DECIDED_REQUESTS_CTE = r"""
 WITH raw AS (

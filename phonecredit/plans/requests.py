@@ -122,7 +122,7 @@ def extend_blacklist_by_iin(spark: SparkSession, base: str) -> DataFrame:
     return linked_to_blacklist(components, listed)
 
 
-# Reference SQL (DuckDB) for the exact reports above.
+# Expected-result SQL (DuckDB) for the exact reports above.
 LATE_REQUEST_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT request_id, received_at FROM purchase_requests),
 m AS (

@@ -64,7 +64,7 @@ def stream_decision_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB): a drained decision stream equals the batch decisions.
+# Expected-result SQL (DuckDB): a drained decision stream equals the batch decisions.
 STREAM_DECISION_COUNTS_BY_HOUR_SQL = DECIDED_REQUESTS_CTE + """
 SELECT date_trunc('hour', received_at) AS window_start, count(*) AS requests,
        count(*) FILTER (WHERE result = 'Одобрение') AS approved,
