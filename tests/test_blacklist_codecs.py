@@ -31,7 +31,7 @@ def _dumps(spark, files):
                                  "file string, written_at timestamp, content binary")
 
 
-def _reference_decode(record: bytes):
+def _plain_decode(record: bytes):
     ident = struct.unpack(">I", record[0:4])[0]
     try:
         phone = record[4:14].decode("utf-8")
@@ -81,7 +81,7 @@ def test_stored_dumps_match_plain_decoder(spark, odd_base):
     for row in pd.read_parquet(table_path(odd_base, "blacklist_dumps")).itertuples():
         content = bytes(row.content)
         for i in range(len(content) // 21):
-            decoded = _reference_decode(content[21 * i: 21 * i + 21])
+            decoded = _plain_decode(content[21 * i: 21 * i + 21])
             want[(row.file, i)] = decoded if decoded else (None, None, None)
     assert got == want
 
@@ -98,7 +98,7 @@ def test_encode_then_decode_is_identity(spark, small_base):
                         and r.key_id == r.id for r in rows)
 
 
-def _reference_message(value):
+def _plain_message(value):
     if value is None:
         return None
     try:
@@ -144,7 +144,7 @@ def test_stored_messages_match_plain_decoder(spark, odd_base):
            for r in ops.decode_messages(messages).collect()}
     want = {}
     for row in pd.read_parquet(table_path(odd_base, "blacklist_messages")).itertuples():
-        decoded = _reference_message(row.value)
+        decoded = _plain_message(row.value)
         want[(row.partition, row.offset)] = decoded if decoded else (None, None, None)
     assert got == want
 
