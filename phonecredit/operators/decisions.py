@@ -3,7 +3,9 @@ apply the income rule, render responses and build audit rows.
 
 Per-request lookups become two left joins against lookup tables reduced to one
 row per key (phones with their blacklist hit counts, catalogue ids with
-prices), so duplicate blacklist rows can never multiply requests. The rule
+prices), so duplicate blacklist rows can never multiply requests. The lookups
+are broadcast when proven small; otherwise ``left_lookup`` salts null keys so
+unusable requests do not pile into one shuffle partition. The rule
 order is fixed: a blacklisted phone is rejected first, even when the product
 is unknown or the income unusable; an unknown product, a missing price or a
 missing income is an error row; otherwise the income rule decides.
@@ -18,7 +20,7 @@ from phonecredit.constants import (INCOME_SHARE, INSTALMENT_MONTHS, REASON_BLACK
                                    REASON_INCOME, RESULT_APPROVED, RESULT_REJECTED)
 from phonecredit.functions.jsonvalue import with_parsed_request
 from phonecredit.operators.fences import computed_once
-from phonecredit.operators.joins import broadcast_if_bounded
+from phonecredit.operators.joins import left_lookup
 from phonecredit.operators.layout import spread_rows
 from phonecredit.operators.ranking import dense_index
 
@@ -55,22 +57,10 @@ def blacklist_hits(blacklist: DataFrame) -> DataFrame:
             .groupBy("phone").agg(F.count(F.lit(1)).alias("hits")))
 
 
-def _hits_lookup(blacklist: DataFrame) -> DataFrame:
-    hits = blacklist_hits(blacklist).withColumnsRenamed({"phone": "_bl_phone", "hits": "_bl_hits"})
-    return broadcast_if_bounded(hits)
-
-
-def _price_lookup(catalogue: DataFrame) -> DataFrame:
-    prices = catalogue.select(F.col("smartphone_id").alias("_cat_id"),
-                              F.col("smartphone_price").alias("_cat_price"),
-                              F.lit(True).alias("_cat_known"))
-    return broadcast_if_bounded(prices)
-
-
 def flag_blacklisted(requests: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Add ``blacklisted`` and ``hits`` (0 when the phone is not listed)."""
-    hits = _hits_lookup(blacklist)
-    return (requests.join(hits, requests["ctn"] == hits["_bl_phone"], "left")
+    hits = blacklist_hits(blacklist).withColumnsRenamed({"phone": "_bl_phone", "hits": "_bl_hits"})
+    return (left_lookup(requests, hits, "ctn", "_bl_phone")
             .withColumn("hits", F.coalesce(F.col("_bl_hits"), F.lit(0)).cast("long"))
             .withColumn("blacklisted", F.col("hits") > 0)
             .drop("_bl_phone", "_bl_hits"))
@@ -78,8 +68,10 @@ def flag_blacklisted(requests: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def lookup_price(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``known`` (the id is in the catalogue) and its ``price``."""
-    prices = _price_lookup(catalogue)
-    return (requests.join(prices, requests["smartphone_id"] == prices["_cat_id"], "left")
+    prices = catalogue.select(F.col("smartphone_id").alias("_cat_id"),
+                              F.col("smartphone_price").alias("_cat_price"),
+                              F.lit(True).alias("_cat_known"))
+    return (left_lookup(requests, prices, "smartphone_id", "_cat_id")
             .withColumn("known", F.coalesce(F.col("_cat_known"), F.lit(False)))
             .withColumn("price", F.col("_cat_price"))
             .drop("_cat_id", "_cat_price", "_cat_known"))

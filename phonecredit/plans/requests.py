@@ -12,7 +12,7 @@ from phonecredit.functions.timefmt import ntz_epoch_micros, utc_date
 from phonecredit.operators import decisions as ops
 from phonecredit.operators.components import linked_to_blacklist, phone_components
 from phonecredit.operators.fences import computed_once
-from phonecredit.operators.joins import broadcast_if_bounded
+from phonecredit.operators.joins import broadcast_if_bounded, left_lookup
 from phonecredit.operators.ranking import running_max_before
 from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, _parsed
 from phonecredit.sources.tables import read_table
@@ -93,9 +93,8 @@ def replay_decisions_as_of(spark: SparkSession, base: str) -> DataFrame:
     firsts = (blacklist.where(F.col("phone").isNotNull() & F.col("datetime").isNotNull())
               .groupBy("phone").agg(F.min(ntz_epoch_micros("datetime")).alias("_first"))
               .withColumnRenamed("phone", "_first_phone"))
-    firsts = broadcast_if_bounded(firsts)
     flagged = ops.flag_blacklisted(_parsed(spark, base), blacklist)
-    as_of = (flagged.join(firsts, flagged["ctn"] == firsts["_first_phone"], "left")
+    as_of = (left_lookup(flagged, firsts, "ctn", "_first_phone")
              .withColumn("_listed_then",
                          F.coalesce(F.col("_first") <= F.unix_micros("received_at"), F.lit(False))))
     priced = ops.lookup_price(as_of, read_table(spark, base, "smartphones"))
