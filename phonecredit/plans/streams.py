@@ -18,52 +18,68 @@ from phonecredit.streaming import blacklist as bl_stream
 from phonecredit.streaming import decisions as dec_stream
 
 
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A child session (same cluster, own SQL settings) for a stream's run.
+
+    Streaming state is split into ``spark.sql.shuffle.partitions`` parts,
+    fixed in the checkpoint at the first run and not resized by adaptive
+    execution; one part per core keeps every core busy without spreading a
+    small state thin. The caller's session settings stay as they are.
+    """
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    return child
+
+
 def ingest_blacklist_stream(spark: SparkSession, base: str) -> DataFrame:
+    stream_spark = _stream_session(spark)
     out = work_dir(spark, "ingest_blacklist")
-    query = bl_stream.start_ingest(read_table_stream(spark, base, "blacklist_messages"),
+    query = bl_stream.start_ingest(read_table_stream(stream_spark, base, "blacklist_messages"),
                                    f"{out}/blacklist", f"{out}/errors", f"{out}/checkpoint")
     query.awaitTermination()
     return bl_stream.read_ingested(spark, f"{out}/blacklist")
 
 
 def stream_blacklist_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    stream_spark = _stream_session(spark)
     out = work_dir(spark, "blacklist_counts_by_hour")
-    counts = bl_stream.hourly_message_counts(read_table_stream(spark, base, "blacklist_messages"))
+    counts = bl_stream.hourly_message_counts(read_table_stream(stream_spark, base, "blacklist_messages"))
     bl_stream.start_snapshots(counts, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
     return bl_stream.latest_snapshot(spark, f"{out}/counts")
 
 
 def stream_new_blacklisted_phones(spark: SparkSession, base: str) -> DataFrame:
+    stream_spark = _stream_session(spark)
     out = work_dir(spark, "new_blacklisted_phones")
-    firsts = bl_stream.first_listing_per_phone(read_table_stream(spark, base, "blacklist_messages"))
+    firsts = bl_stream.first_listing_per_phone(read_table_stream(stream_spark, base, "blacklist_messages"))
     bl_stream.start_updates(firsts, f"{out}/phones", f"{out}/checkpoint").awaitTermination()
     return bl_stream.settled_first_listings(spark, f"{out}/phones")
 
 
 def decide_request_stream(spark: SparkSession, base: str,
                           now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
+    stream_spark = _stream_session(spark)
     out = work_dir(spark, "decide_request_stream")
     query = dec_stream.start_decision_stream(
-        read_table_stream(spark, base, "purchase_requests"),
-        lambda: read_table(spark, base, "blacklist"),
-        lambda: read_table(spark, base, "smartphones"),
-        lambda: read_table(spark, base, "request_log"),
+        read_table_stream(stream_spark, base, "purchase_requests"),
+        lambda: read_table(stream_spark, base, "blacklist"),
+        lambda: read_table(stream_spark, base, "smartphones"),
+        lambda: read_table(stream_spark, base, "request_log"),
         out, f"{out}/checkpoint", audit_clock(now))
     query.awaitTermination()
     return dec_stream.read_decisions(spark, out)
 
 
 def stream_decision_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    stream_spark = _stream_session(spark)
     out = work_dir(spark, "decision_counts_by_hour")
-    counts = dec_stream.hourly_decision_counts(read_table_stream(spark, base, "purchase_requests"),
-                                               read_table(spark, base, "blacklist"),
-                                               read_table(spark, base, "smartphones"))
+    counts = dec_stream.hourly_decision_counts(read_table_stream(stream_spark, base, "purchase_requests"),
+                                               read_table(stream_spark, base, "blacklist"),
+                                               read_table(stream_spark, base, "smartphones"))
     bl_stream.start_snapshots(counts, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
     return bl_stream.latest_snapshot(spark, f"{out}/counts")
 
 
-
-
 # Expected-result SQL (DuckDB): a drained decision stream equals the batch decisions.
 STREAM_DECISION_COUNTS_BY_HOUR_SQL = DECIDED_REQUESTS_CTE + """
 SELECT date_trunc('hour', received_at) AS window_start, count(*) AS requests,
