@@ -94,3 +94,71 @@ def test_first_listing_per_phone_equals_batch(spark, small_base, scratch):
     assert got == want
     bl_stream.start_updates(bl_stream.first_listing_per_phone(stream), sink, ckpt).awaitTermination()
     assert rows_of_spark(bl_stream.settled_first_listings(spark, sink)) == want
+
+
+def test_blacklist_update_counts_from_the_next_batch(spark, scratch):
+    # Phones, ids and bodies below are made up for the test.
+    import datetime as dt
+    import json
+
+    from phonecredit.constants import REASON_BLACKLIST, RESULT_APPROVED
+
+    def body(ctn):
+        return json.dumps({"ctn": ctn, "iin": "1", "smartphoneID": 0, "income": 10 ** 6,
+                           "creationDate": "x"})
+
+    schema = "request_id long, url string, body string, received_at timestamp"
+    inbox = os.path.join(scratch, "inbox")
+    blacklist_path = os.path.join(scratch, "blacklist")
+    spark.createDataFrame([(1, "7000000000", None)], "id long, phone string, datetime timestamp_ntz") \
+        .write.parquet(blacklist_path)
+    catalogue = spark.createDataFrame([(0, "A", "B", 1200)], "smartphone_id long, smartphone_brand string, "
+                                      "smartphone_model string, smartphone_price int")
+    log = spark.createDataFrame([(5, "/", "7", "x", dt.datetime(2026, 1, 1))],
+                                "id long, url string, ctn string, result string, log_timestamp timestamp_ntz")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
+        dec_stream.start_decision_stream(stream, lambda: spark.read.parquet(blacklist_path),
+                                         lambda: catalogue, lambda: log, out, ckpt,
+                                         audit_clock("2026-07-01 00:00:00")).awaitTermination()
+
+    t = dt.datetime(2026, 3, 1)
+    spark.createDataFrame([(10, "/get_result", body("7011111111"), t)], schema) \
+        .write.parquet(os.path.join(inbox, "a"))
+    run()
+    spark.createDataFrame([(2, "7011111111", None)], "id long, phone string, datetime timestamp_ntz") \
+        .write.mode("append").parquet(blacklist_path)
+    spark.createDataFrame([(11, "/get_result", body("7011111111"), t)], schema) \
+        .write.parquet(os.path.join(inbox, "b"))
+    run()
+    got = {r.request_id: (r.result, r.reason) for r in dec_stream.read_decisions(spark, out).collect()}
+    assert got[10] == (RESULT_APPROVED, None)
+    assert got[11][1] == REASON_BLACKLIST
+    assert sorted(r.id for r in dec_stream.read_audit(spark, out).collect()) == [6, 7]
+
+
+def test_hourly_decision_counts_survive_restart(spark, small_base, scratch):
+    folder = _split_into_files(spark, table_path(small_base, "purchase_requests"),
+                               os.path.join(scratch, "requests"), "request_id")
+    spark.read.parquet(folder).limit(30).write.parquet(os.path.join(folder, "again"))
+    schema = spark.read.parquet(table_path(small_base, "purchase_requests")).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1") \
+        .option("recursiveFileLookup", "true").parquet(folder)
+    sink, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    counts = dec_stream.hourly_decision_counts(stream, read_table(spark, small_base, "blacklist"),
+                                               read_table(spark, small_base, "smartphones"))
+    bl_stream.start_snapshots(counts, sink, ckpt).awaitTermination()
+    first = rows_of_spark(bl_stream.latest_snapshot(spark, sink))
+    bl_stream.start_snapshots(counts, sink, ckpt).awaitTermination()
+    assert rows_of_spark(bl_stream.latest_snapshot(spark, sink)) == first
+    decided = decide_requests_rows(spark, small_base)
+    raw = read_table(spark, small_base, "purchase_requests").select("request_id", "received_at").distinct()
+    want = rows_of_spark(decided.join(raw, "request_id")
+                         .groupBy(F.window("received_at", "1 hour").start.alias("window_start"))
+                         .agg(F.count(F.lit(1)).alias("requests"),
+                              F.count_if(F.col("result") == "Одобрение").alias("approved"),
+                              F.count_if(F.col("result") == "Отказ").alias("rejected"),
+                              F.count_if(F.col("error").isNotNull()).alias("errors")))
+    assert first == want
