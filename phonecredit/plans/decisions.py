@@ -3,6 +3,8 @@ and request_log."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def decide_requests_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def run_decide_requests(spark: SparkSession, base: str, out_dir: str,
                         audit_table: str | None = None, now: str = DEFAULT_AUDIT_NOW,
-                        audit_jdbc: dict | None = None) -> DataFrame:
+                        audit_jdbc: dict | None = None, run_id: str | None = None) -> DataFrame:
     """The decision job: decide every request once and write each output from
     the stored decisions.
 
@@ -68,7 +70,9 @@ def run_decide_requests(spark: SparkSession, base: str, out_dir: str,
     to ``audit_table`` (default ``out_dir/audit``), ids continuing after the
     largest id of the stored request_log; with ``audit_jdbc`` (the arguments
     of ``sources.jdbc.append_table``: url, table, driver) the same rows are
-    appended to a database table too. Returns the decisions read back.
+    appended to a database table too. The audit rows form the run's own
+    partition (``run_id``, default: the name of ``out_dir``), so re-running a
+    failed run replaces them. Returns the decisions read back.
     """
     decisions_path = f"{out_dir}/decisions"
     decided(spark, base).write.mode("overwrite").parquet(decisions_path)
@@ -81,12 +85,28 @@ def run_decide_requests(spark: SparkSession, base: str, out_dir: str,
     audit = ops.audit_rows(stored, last, ops.audit_clock(now))
     audit.write.mode("overwrite").parquet(f"{out_dir}/audit_staged")
     staged = spark.read.parquet(f"{out_dir}/audit_staged")
-    staged.write.mode("append").parquet(audit_table or f"{out_dir}/audit")
+    append_audit(staged, audit_table or f"{out_dir}/audit", run_id or _run_name(out_dir))
     if audit_jdbc:
         append_table(staged, **audit_jdbc)
     return stored.select(*ops.DECISION_COLUMNS)
 
 
+def _run_name(out_dir: str) -> str:
+    return out_dir.rstrip("/").rsplit("/", 1)[-1]
+
+
+def append_audit(rows: DataFrame, audit_table: str, run_id: str) -> None:
+    """Add one run's audit rows to the audit table (created when absent).
+
+    The rows go to the table's ``run_id=<run_id>`` partition with dynamic
+    partition overwrite: re-running a run after a failure replaces its own
+    rows instead of logging them twice, and other runs' rows stay untouched.
+    Readers select the audit columns and ignore ``run_id``.
+    """
+    (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(audit_table))
+
+
 def decide_requests(spark: SparkSession, base: str) -> DataFrame:
     """Run the decision job into a fresh work folder; return the decisions."""
     return run_decide_requests(spark, base, work_dir(spark, "decide_requests"))
@@ -97,16 +117,17 @@ def render_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_audit_rows(spark: SparkSession, base: str, audit_table: str,
-                   now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
+                   now: str = DEFAULT_AUDIT_NOW, run_id: str | None = None) -> DataFrame:
     """Append one audit row per decision to ``audit_table`` (created when
     absent), ids continuing after the largest id of the stored request_log.
+    Give ``run_id`` to make a re-run replace its rows (see ``append_audit``).
     Returns the appended rows."""
     last = ops.last_log_id(read_table(spark, base, "request_log"))
     rows = ops.audit_rows(decided(spark, base), last, ops.audit_clock(now))
     staged = f"{audit_table}_staged"
     rows.write.mode("overwrite").parquet(staged)
     appended = spark.read.parquet(staged)
-    appended.write.mode("append").parquet(audit_table)
+    append_audit(appended, audit_table, run_id or uuid.uuid4().hex)
     return appended
 
 

@@ -113,3 +113,16 @@ def test_responses_and_audit_rows(spark):
     audit = ops.audit_rows(decided, 41, ops.audit_clock("2026-07-01 10:11:12.987")).orderBy("id").collect()
     assert [(a.id, a.result) for a in audit] == [(42, RESULT_APPROVED), (43, RESULT_REJECTED)]
     assert audit[0].log_timestamp == dt.datetime(2026, 7, 1, 10, 11, 12)
+
+
+def test_rerunning_a_decision_run_logs_once(spark, small_base, scratch):
+    import os
+
+    from phonecredit.plans.decisions import run_decide_requests
+    out, audit = os.path.join(scratch, "run-1"), os.path.join(scratch, "audit")
+    decided = run_decide_requests(spark, small_base, out, audit_table=audit).where("error IS NULL").count()
+    logged = spark.read.parquet(audit).count()
+    run_decide_requests(spark, small_base, out, audit_table=audit)
+    assert spark.read.parquet(audit).count() == logged == decided
+    run_decide_requests(spark, small_base, os.path.join(scratch, "run-2"), audit_table=audit)
+    assert spark.read.parquet(audit).count() == 2 * logged
