@@ -105,7 +105,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Topic messages -> key_id, id, phone, datetime, error, keeping the
     message's other columns. The key never changes the id."""
     keep = [c for c in messages.columns if c not in ("key", "value")]
-    keyed = spread_rows(messages).withColumn("key_id", unsigned_big_endian(F.col("key")))
+    keyed = spread_rows(messages, ["partition", "offset"]).withColumn(
+        "key_id", unsigned_big_endian(F.col("key")))
     return computed_once(with_blacklist_value(keyed).select(
         *keep, "key", "key_id", "id", "phone", "datetime", "error"))
 

@@ -38,13 +38,15 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     Columns other than ``body`` (such as ``received_at``) are carried along.
     """
     extra = [c for c in raw.columns if c not in ("request_id", "url", "body")]
-    spread = spread_rows(raw.select("request_id", "url", "body", *extra))
-    parsed = computed_once(with_parsed_request(spread).drop("body"))
+    spread = spread_rows(raw.select("request_id", "url", "body", *extra), ["request_id"])
+    parsed = with_parsed_request(spread).drop("body")
     # Copies of a request are identical rows, so a hash-based distinct over
-    # the compact parsed columns removes them without sorting.
-    return (parsed.select("request_id", "url", "ctn", "iin", "smartphone_id", "income",
-                          "creation_date", F.col("problem").alias("error"), *extra)
-            .distinct())
+    # the compact parsed columns removes them without sorting (and without a
+    # second shuffle when the rows were spread by request_id). The barrier
+    # after it keeps later filters from re-running the parse.
+    return computed_once(parsed.select("request_id", "url", "ctn", "iin", "smartphone_id", "income",
+                                       "creation_date", F.col("problem").alias("error"), *extra)
+                         .distinct())
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:

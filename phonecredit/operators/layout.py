@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 IDLE_FACTOR = 4
 
 
-def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread_rows(df: DataFrame, keys: list[str] | None = None,
+                min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks before heavy per-row
     work (JSON or HTML parsing).
 
@@ -20,6 +21,11 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     by one or two tasks; it is redistributed round-robin over the cluster's
     cores (default: the context's default parallelism). A streaming input
     keeps the layout of its source.
+
+    With ``keys`` (those present in ``df``) the rows are hash-partitioned on
+    them instead of dealt round-robin: no sort is needed for a deterministic
+    layout, and a following grouping on those keys (de-duplication, latest
+    fetch per url) needs no further shuffle.
     """
     if df.isStreaming:
         return df
@@ -27,4 +33,5 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     # Only an input that would leave most cores idle is worth a shuffle.
     if df.rdd.getNumPartitions() * IDLE_FACTOR > target:
         return df
-    return df.repartition(target)
+    present = [k for k in keys or [] if k in df.columns]
+    return df.repartition(target, *present) if present else df.repartition(target)
