@@ -5,10 +5,11 @@ Per-request lookups become two left joins against lookup tables reduced to one
 row per key (phones with their blacklist hit counts, catalogue ids with
 prices), so duplicate blacklist rows can never multiply requests. The lookups
 are broadcast when proven small; otherwise ``left_lookup`` salts null keys so
-unusable requests do not pile into one shuffle partition. The rule
-order is fixed: a blacklisted phone is rejected first, even when the product
-is unknown or the income unusable; an unknown product, a missing price or a
-missing income is an error row; otherwise the income rule decides.
+unusable requests do not pile into one shuffle partition.
+
+The rule order is fixed: a blacklisted phone is rejected first, even when the
+product is unknown or the income unusable; an unknown product, a missing
+price or a missing income is an error row; otherwise the income rule decides.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     """Raw requests (request_id, url, body, ...) -> one typed row per request_id.
 
     The body is parsed first (a narrow step) and only the compact typed rows
-    are shuffled to drop the copies.
-    Columns other than ``body`` (such as ``received_at``) are carried along.
+    are shuffled to drop the copies. Columns other than ``body`` (such as
+    ``received_at``) are carried along.
     """
     extra = [c for c in raw.columns if c not in ("request_id", "url", "body")]
     spread = spread_rows(raw.select("request_id", "url", "body", *extra), ["request_id"])
