@@ -13,6 +13,7 @@ from phonecredit.operators import decisions as ops
 from phonecredit.operators.components import linked_to_blacklist, phone_components
 from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import broadcast_if_bounded, left_lookup
+from phonecredit.operators.layout import spread_rows
 from phonecredit.operators.ranking import running_max_before
 from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, _parsed
 from phonecredit.sources.tables import read_table
@@ -63,7 +64,8 @@ def approx_distinct_requesters_by_day(spark: SparkSession, base: str,
                                       relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct phones with valid requests per UTC day (HyperLogLog++).
     Copies of a request cannot change a distinct count, so they are not removed."""
-    raw = _requests(spark, base).select("request_id", "url", "body", "received_at")
+    raw = spread_rows(_requests(spark, base).select("request_id", "url", "body", "received_at"),
+                      ["request_id"])
     valid = computed_once(with_parsed_request(raw)).where(
         F.col("problem").isNull() & F.col("ctn").isNotNull())
     return (valid.groupBy(utc_date("received_at").alias("day"))
