@@ -18,16 +18,21 @@ from phonecredit.streaming import blacklist as bl_stream
 from phonecredit.streaming import decisions as dec_stream
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _stream_session(spark: SparkSession) -> SparkSession:
     """A child session (same cluster, own SQL settings) for a stream's run.
 
     Streaming state is split into ``spark.sql.shuffle.partitions`` parts,
     fixed in the checkpoint at the first run and not resized by adaptive
     execution; one part per core keeps every core busy without spreading a
-    small state thin. The caller's session settings stay as they are.
+    small state thin. State is kept in the RocksDB state store, which holds
+    large state on local disk. The caller's session settings stay as they are.
     """
     child = spark.newSession()
     child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     return child
 
 
