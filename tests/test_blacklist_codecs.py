@@ -237,3 +237,25 @@ def test_dumps_vs_topic_counts_differences(spark, small_base):
     got = {(r.id, r.phone, r.datetime): (r.in_dumps, r.in_topic)
            for r in blacklist_dumps_vs_topic(spark, small_base).collect()}
     assert got == want
+
+
+def test_packed_records_source_splits_files(spark, scratch):
+    from phonecredit.sources.dumps import read_dump_files, read_packed_records
+    folder = os.path.join(scratch, "big")
+    os.makedirs(os.path.join(folder, "nested"))
+    records = [bytes.fromhex(h) for h, *_ in GOOD] + [bytes.fromhex(h) for h in BAD]
+    with open(os.path.join(folder, "a.bin"), "wb") as f:
+        f.write(b"".join(records * 7) + b"\x00" * 9)
+    with open(os.path.join(folder, "nested", "b.bin"), "wb") as f:
+        f.write(b"".join(records))
+    with open(os.path.join(folder, "empty.bin"), "wb") as f:
+        f.write(b"")
+    split = read_packed_records(spark, folder, records_per_split=5)
+    assert split.rdd.getNumPartitions() > 2
+    whole = ops.scan_fixed_width(read_dump_files(spark, folder))
+    def rows(df):
+        return sorted((os.path.basename(r.file), r.record_index, bytes(r.record)) for r in df.collect())
+
+    assert rows(split) == rows(whole)
+    decoded = ops.decode_records(split)
+    assert decoded.where("error IS NULL").count() == 4 * 8
