@@ -243,7 +243,7 @@ def catalogue_coverage_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def income_bands_by_result(spark: SparkSession, base: str, width: int = 50_000) -> DataFrame:
     rows = decided(spark, base).where(F.col("error").isNull() & F.col("income").isNotNull())
-    band = (F.floor(F.col("income") / F.lit(float(width))) * F.lit(width)).cast("long")
+    band = F.try_multiply(F.floor(F.col("income") / F.lit(float(width))), F.lit(width).cast("long"))
     return (rows.groupBy(band.alias("band"), "result", "reason")
             .agg(F.count(F.lit(1)).alias("requests")))
 
