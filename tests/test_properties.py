@@ -55,6 +55,10 @@ def test_mean_price_matches_plain_python(spark, prices):
     assert row.offers == len(prices) and row.priced == len(counted)
     if counted:
         mean = sum(counted) / len(counted)
-        assert row.price == (int(mean) if -2 ** 31 <= int(mean) < 2 ** 31 else None)
+        # Summation order may move a mean that sits on an integer by one ulp,
+        # which truncation can turn into a difference of one.
+        allowed = {int(mean + d) for d in (-1e-6, 0.0, 1e-6)}
+        allowed = {v if -2 ** 31 <= v < 2 ** 31 else None for v in allowed}
+        assert row.price in allowed
     else:
         assert row.price is None
