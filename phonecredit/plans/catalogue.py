@@ -83,7 +83,9 @@ def write_catalogue(catalogue: DataFrame, parquet_dir: str, jdbc_url: str, jdbc_
     return written
 
 
-def _embedded_sink(spark: SparkSession, name: str) -> tuple[str, str, str]:
+def embedded_sink(spark: SparkSession, name: str) -> tuple[str, str, str]:
+    """A fresh work folder plus the URL and driver of a new in-process Derby
+    database, for runs that demonstrate a job's database sink."""
     out = work_dir(spark, name)
     return out, embedded_url(f"{name}_{uuid.uuid4().hex[:8]}"), EMBEDDED_DERBY_DRIVER
 
@@ -91,14 +93,14 @@ def _embedded_sink(spark: SparkSession, name: str) -> tuple[str, str, str]:
 def build_catalogue(spark: SparkSession, base: str) -> DataFrame:
     """Build the catalogue from offers and write it to Parquet and a database
     table (an embedded one here); returns the rows written."""
-    out, url, driver = _embedded_sink(spark, "build_catalogue")
+    out, url, driver = embedded_sink(spark, "build_catalogue")
     return write_catalogue(ops.build_catalogue(_offers(spark, base)), f"{out}/smartphones",
                            url, "SMARTPHONES", driver)
 
 
 def upsert_catalogue(spark: SparkSession, base: str) -> DataFrame:
     """Merge a fresh build into the stored catalogue and replace both sinks."""
-    out, url, driver = _embedded_sink(spark, "upsert_catalogue")
+    out, url, driver = embedded_sink(spark, "upsert_catalogue")
     merged = ops.upsert_catalogue(_offers(spark, base), _stored(spark, base))
     return write_catalogue(merged, f"{out}/smartphones", url, "SMARTPHONES", driver)
 

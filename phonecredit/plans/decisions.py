@@ -18,35 +18,37 @@ from phonecredit.sources.jdbc import append_table
 from phonecredit.sources.tables import read_table
 
 
-def _parsed(spark: SparkSession, base: str) -> DataFrame:
+def parsed_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct request of purchase_requests, parsed and typed, with its
+    received_at."""
     raw = read_table(spark, base, "purchase_requests").select("request_id", "url", "body", "received_at")
     return ops.parse_requests(raw)
 
 
 def decided(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct request with its decision or error, and its context columns."""
-    return ops.decide(_parsed(spark, base), read_table(spark, base, "blacklist"),
+    return ops.decide(parsed_requests(spark, base), read_table(spark, base, "blacklist"),
                       read_table(spark, base, "smartphones"))
 
 
 def parse_requests(spark: SparkSession, base: str) -> DataFrame:
-    return _parsed(spark, base).select(*ops.PARSED_COLUMNS)
+    return parsed_requests(spark, base).select(*ops.PARSED_COLUMNS)
 
 
 def flag_blacklisted(spark: SparkSession, base: str) -> DataFrame:
-    valid = ops.valid_requests(_parsed(spark, base))
+    valid = ops.valid_requests(parsed_requests(spark, base))
     return ops.flag_blacklisted(valid, read_table(spark, base, "blacklist")).select(
         "request_id", "ctn", "blacklisted", "hits")
 
 
 def lookup_price(spark: SparkSession, base: str) -> DataFrame:
-    valid = ops.valid_requests(_parsed(spark, base))
+    valid = ops.valid_requests(parsed_requests(spark, base))
     return ops.lookup_price(valid, read_table(spark, base, "smartphones")).select(
         "request_id", "smartphone_id", "known", "price")
 
 
 def check_affordability(spark: SparkSession, base: str) -> DataFrame:
-    valid = ops.valid_requests(_parsed(spark, base))
+    valid = ops.valid_requests(parsed_requests(spark, base))
     return ops.check_affordability(valid, read_table(spark, base, "smartphones"))
 
 
@@ -195,7 +197,7 @@ def unknown_product_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_requested_models(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
-    valid = ops.valid_requests(_parsed(spark, base))
+    valid = ops.valid_requests(parsed_requests(spark, base))
     catalogue = read_table(spark, base, "smartphones").select(
         "smartphone_id", "smartphone_brand", "smartphone_model")
     counts = valid.groupBy("smartphone_id").agg(F.count(F.lit(1)).alias("requests"))
@@ -232,7 +234,7 @@ def catalogue_coverage_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day of receipt: valid requests, how many name a catalogue id,
     how many of those have a price, and the priced share. A falling share
     means the catalogue lags behind what customers ask for."""
-    valid = ops.lookup_price(ops.valid_requests(_parsed(spark, base)),
+    valid = ops.lookup_price(ops.valid_requests(parsed_requests(spark, base)),
                              read_table(spark, base, "smartphones"))
     per_day = valid.groupBy(utc_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),

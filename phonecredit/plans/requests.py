@@ -15,7 +15,7 @@ from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import broadcast_if_bounded, left_lookup
 from phonecredit.operators.layout import spread_rows
 from phonecredit.operators.ranking import running_max_before
-from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, _parsed
+from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, parsed_requests
 from phonecredit.sources.tables import read_table
 
 NO_PHONE = "None"  # what the audit log holds for a request without a phone
@@ -74,7 +74,7 @@ def approx_distinct_requesters_by_day(spark: SparkSession, base: str,
 
 def approx_income_quantiles_by_model(spark: SparkSession, base: str,
                                      accuracy: int = 10_000) -> DataFrame:
-    valid = ops.valid_requests(_parsed(spark, base)).where(F.col("income").isNotNull())
+    valid = ops.valid_requests(parsed_requests(spark, base)).where(F.col("income").isNotNull())
     ids = broadcast_if_bounded(read_table(spark, base, "smartphones").select("smartphone_id"))
     q = F.percentile_approx("income", [0.5, 0.9], accuracy)
     return (valid.join(ids, "smartphone_id", "left_semi")
@@ -95,7 +95,7 @@ def replay_decisions_as_of(spark: SparkSession, base: str) -> DataFrame:
     firsts = (blacklist.where(F.col("phone").isNotNull() & F.col("datetime").isNotNull())
               .groupBy("phone").agg(F.min(ntz_epoch_micros("datetime")).alias("_first"))
               .withColumnRenamed("phone", "_first_phone"))
-    flagged = ops.flag_blacklisted(_parsed(spark, base), blacklist)
+    flagged = ops.flag_blacklisted(parsed_requests(spark, base), blacklist)
     as_of = (left_lookup(flagged, firsts, "ctn", "_first_phone")
              .withColumn("_listed_then",
                          F.coalesce(F.col("_first") <= F.unix_micros("received_at"), F.lit(False))))
@@ -113,12 +113,12 @@ def replay_decisions_as_of(spark: SparkSession, base: str) -> DataFrame:
 
 
 def link_phones_by_iin(spark: SparkSession, base: str) -> DataFrame:
-    valid = ops.valid_requests(_parsed(spark, base))
+    valid = ops.valid_requests(parsed_requests(spark, base))
     return phone_components(valid)
 
 
 def extend_blacklist_by_iin(spark: SparkSession, base: str) -> DataFrame:
-    components = phone_components(ops.valid_requests(_parsed(spark, base)))
+    components = phone_components(ops.valid_requests(parsed_requests(spark, base)))
     listed = read_table(spark, base, "blacklist").where(F.col("phone").isNotNull()).select("phone")
     return linked_to_blacklist(components, listed)
 
