@@ -30,7 +30,8 @@ def phone_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpoint_root(spark)
     links = edges.select("ctn", "iin").where(F.col("ctn").isNotNull() & F.col("iin").isNotNull()) \
         .distinct().checkpoint(eager=True)
-    labels = links.select("ctn").distinct().withColumn("label", F.col("ctn")).checkpoint(eager=True)
+    # The edges are checkpointed, so the starting labels need no checkpoint.
+    labels = links.select("ctn").distinct().withColumn("label", F.col("ctn"))
     for _ in range(max_rounds):
         id_labels = (links.join(labels, "ctn").groupBy("iin").agg(F.min("label").alias("id_label")))
         proposed = (links.join(id_labels, "iin").groupBy("ctn")
