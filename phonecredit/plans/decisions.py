@@ -85,11 +85,9 @@ def run_decide_requests(spark: SparkSession, base: str, out_dir: str,
     ops.render_responses(stored).write.mode("overwrite").parquet(f"{out_dir}/responses")
     last = ops.last_log_id(read_table(spark, base, "request_log"))
     audit = ops.audit_rows(stored, last, ops.audit_clock(now))
-    audit.write.mode("overwrite").parquet(f"{out_dir}/audit_staged")
-    staged = spark.read.parquet(f"{out_dir}/audit_staged")
-    append_audit(staged, audit_table or f"{out_dir}/audit", run_id or _run_name(out_dir))
+    logged = append_audit(audit, audit_table or f"{out_dir}/audit", run_id or _run_name(out_dir))
     if audit_jdbc:
-        append_table(staged, **audit_jdbc)
+        append_table(logged, **audit_jdbc)
     return stored.select(*ops.DECISION_COLUMNS)
 
 
@@ -97,16 +95,19 @@ def _run_name(out_dir: str) -> str:
     return out_dir.rstrip("/").rsplit("/", 1)[-1]
 
 
-def append_audit(rows: DataFrame, audit_table: str, run_id: str) -> None:
+def append_audit(rows: DataFrame, audit_table: str, run_id: str) -> DataFrame:
     """Add one run's audit rows to the audit table (created when absent).
 
     The rows go to the table's ``run_id=<run_id>`` partition with dynamic
     partition overwrite: re-running a run after a failure replaces its own
     rows instead of logging them twice, and other runs' rows stay untouched.
-    Readers select the audit columns and ignore ``run_id``.
+    Readers select the audit columns and ignore ``run_id``. Returns the run's
+    rows read back from the table.
     """
     (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(audit_table))
+    written = rows.sparkSession.read.parquet(audit_table)
+    return written.where(F.col("run_id") == run_id).select(*ops.AUDIT_COLUMNS)
 
 
 def decide_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -126,11 +127,7 @@ def run_audit_rows(spark: SparkSession, base: str, audit_table: str,
     Returns the appended rows."""
     last = ops.last_log_id(read_table(spark, base, "request_log"))
     rows = ops.audit_rows(decided(spark, base), last, ops.audit_clock(now))
-    staged = f"{audit_table}_staged"
-    rows.write.mode("overwrite").parquet(staged)
-    appended = spark.read.parquet(staged)
-    append_audit(appended, audit_table, run_id or uuid.uuid4().hex)
-    return appended
+    return append_audit(rows, audit_table, run_id or uuid.uuid4().hex)
 
 
 def audit_rows(spark: SparkSession, base: str, now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
