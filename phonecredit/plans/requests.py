@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonecredit.constants import RESULT_APPROVED, RESULT_REJECTED
+from phonecredit.constants import REASON_BLACKLIST, RESULT_APPROVED, RESULT_REJECTED
 from phonecredit.functions.jsonvalue import with_parsed_request
 from phonecredit.functions.timefmt import ntz_epoch_micros, utc_date
 from phonecredit.operators import decisions as ops
@@ -14,8 +14,8 @@ from phonecredit.operators.components import linked_to_blacklist, phone_componen
 from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import broadcast_if_bounded, left_lookup
 from phonecredit.operators.layout import spread_rows
-from phonecredit.operators.ranking import running_max_before
-from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, parsed_requests
+from phonecredit.operators.ranking import latest_at_or_before, running_max_before
+from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, decided, parsed_requests
 from phonecredit.sources.tables import read_table
 
 NO_PHONE = "None"  # what the audit log holds for a request without a phone
@@ -112,6 +112,34 @@ def replay_decisions_as_of(spark: SparkSession, base: str) -> DataFrame:
     return both.select("request_id", "result", "reason", "error", changed.alias("changed"))
 
 
+def blacklist_listing_age_at_rejection(spark: SparkSession, base: str,
+                                       bucket_days: int = 30) -> DataFrame:
+    """How long before each blacklist rejection the phone was last listed.
+
+    For every request rejected for the blacklist, the age is the time from the
+    phone's latest listing at or before receipt (received_at read as UTC wall
+    clock) to the receipt, in whole days, grouped into ``bucket_days`` bands;
+    rejections whose phone was only listed later (or without a time) form the
+    null band. Old bands argue for letting entries expire. The lookup is an
+    as-of join done by ``latest_at_or_before``: no pairs of requests and
+    listings, and no task holds all rows of a busy phone.
+    """
+    rejected = (decided(spark, base).where(F.col("reason") == REASON_BLACKLIST)
+                .select(F.col("ctn").alias("phone"), F.unix_micros("received_at").alias("t"),
+                        F.lit(None).cast("long").alias("listed"), "request_id"))
+    listings = (read_table(spark, base, "blacklist")
+                .where(F.col("phone").isNotNull() & F.col("datetime").isNotNull())
+                .select("phone", ntz_epoch_micros("datetime").alias("t"),
+                        ntz_epoch_micros("datetime").alias("listed"),
+                        F.lit(None).cast("long").alias("request_id")))
+    events = latest_at_or_before(rejected.unionByName(listings), "phone", "t", "listed")
+    ages = events.where(F.col("request_id").isNotNull()).withColumn(
+        "age_days", F.floor((F.col("t") - F.col("latest")) / F.lit(86_400_000_000)))
+    band = (F.floor(F.col("age_days") / F.lit(bucket_days)) * F.lit(bucket_days)).cast("int")
+    return (ages.groupBy(band.alias("age_band_days"))
+            .agg(F.count(F.lit(1)).alias("rejections"), F.count_distinct("phone").alias("phones")))
+
+
 def link_phones_by_iin(spark: SparkSession, base: str) -> DataFrame:
     valid = ops.valid_requests(parsed_requests(spark, base))
     return phone_components(valid)
@@ -186,3 +214,19 @@ SELECT r.request_id, r.result, r.reason, r.error,
        (r.result IS DISTINCT FROM d.result OR r.reason IS DISTINCT FROM d.reason) AS changed
 FROM replay r JOIN decided d USING (request_id)
 """
+
+BLACKLIST_LISTING_AGE_AT_REJECTION_SQL = DECIDED_REQUESTS_CTE + """
+, rejected AS (
+  SELECT request_id, ctn, timezone('UTC', received_at) AS t FROM decided
+  WHERE reason = 'Клиент находится в черном списке'
+), listings AS (
+  SELECT phone, datetime AS listed FROM blacklist WHERE phone IS NOT NULL AND datetime IS NOT NULL
+), aged AS (
+  SELECT r.request_id, r.ctn,
+         CAST(floor((epoch_us(r.t) - epoch_us(l.listed)) / 86400000000) AS BIGINT) AS age_days
+  FROM rejected r ASOF LEFT JOIN listings l ON r.ctn = l.phone AND r.t >= l.listed
+)
+SELECT CAST(floor(age_days / 30) * 30 AS INTEGER) AS age_band_days, count(*) AS rejections,
+       count(DISTINCT ctn) AS phones
+FROM aged GROUP BY 1
+"""

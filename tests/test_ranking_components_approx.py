@@ -126,3 +126,23 @@ def test_approx_income_quantiles(spark, small_base):
         vals = groups[r.smartphone_id]
         assert r.requests == len(vals)
         assert _rank_ok(vals, 0.5, r.p50) and _rank_ok(vals, 0.9, r.p90)
+
+
+def test_latest_at_or_before_with_a_hot_key(spark):
+    import random
+
+    from phonecredit.operators.ranking import latest_at_or_before
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        key = "hot" if i % 3 else f"k{i % 11}"
+        t = rng.randrange(0, 200)
+        mark = t if rng.random() < 0.3 else None
+        rows.append((key, t, mark, i))
+    df = spark.createDataFrame(rows, "k string, t long, m long, rid long")
+    got = {r.rid: r.latest for r in latest_at_or_before(df, "k", "t", "m", num_partitions=9).collect()}
+    want = {}
+    for key, t, _, rid in rows:
+        marks = [m for k2, t2, m, _ in rows if k2 == key and m is not None and t2 <= t]
+        want[rid] = max(marks) if marks else None
+    assert got == want
