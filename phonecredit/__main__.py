@@ -49,6 +49,7 @@ def _job(spark, name: str, tables: str, out: str, jdbc: dict):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the named report or job."""
     parser = argparse.ArgumentParser(prog="phonecredit", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("kind", choices=["report", "job"])

@@ -27,6 +27,7 @@ def json_type(v: Column, path: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
+    """True when the parsed value is a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 

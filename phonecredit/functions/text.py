@@ -59,4 +59,5 @@ def integer_before_dot(text: Column | str) -> Column:
 
 
 def is_ten_digit_phone(phone: Column | str) -> Column:
+    """True for exactly ten ASCII digits, the shape of a customer number."""
     return _col(phone).rlike(TEN_DIGIT_PHONE_REGEX)

@@ -44,4 +44,5 @@ def parse_datetime_text(text: Column) -> Column:
 
 
 def format_datetime(ntz: Column) -> Column:
+    """A zoneless time as ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.date_format(ntz, DATETIME_FORMAT)

@@ -27,6 +27,7 @@ MAX_ID = 4_294_967_295
 
 
 def record_count(content: Column, width: int = RECORD_WIDTH) -> Column:
+    """Whole records in a byte string of ``width``-byte records."""
     return F.floor(F.length(content) / F.lit(width)).cast("long")
 
 
@@ -186,6 +187,7 @@ def check_exports(exports: DataFrame) -> DataFrame:
 
 
 def invalid_exports(exports: DataFrame) -> DataFrame:
+    """Export rows that cannot be published, with the first problem found."""
     return (check_exports(exports).where(F.col("problem").isNotNull())
             .select("export_file", "id", "phone", "datetime", "problem"))
 

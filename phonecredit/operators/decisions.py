@@ -51,6 +51,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
+    """Parsed requests without a parse problem."""
     return parsed.where(F.col("error").isNull())
 
 
@@ -81,10 +82,12 @@ def lookup_price(requests: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def monthly_instalment(price: Column, months: int = INSTALMENT_MONTHS) -> Column:
+    """One of the monthly instalments for a price, in doubles."""
     return price.cast("double") / F.lit(float(months))
 
 
 def income_cap(income: Column, share: float = INCOME_SHARE) -> Column:
+    """The share of income an instalment must stay below, in doubles."""
     return income.cast("double") * F.lit(float(share))
 
 

@@ -176,7 +176,6 @@ def models_without_price(offers: DataFrame, stored: DataFrame) -> tuple[DataFram
     missing = built.where(F.col("price").isNull()).select("brand", "model", "offers")
     ids = stored.select(F.col("smartphone_brand").alias("_b"), F.col("smartphone_model").alias("_m"),
                         "smartphone_id")
-    missing = (missing.join(broadcast_if_bounded(ids),
-                            missing["brand"].eqNullSafe(F.col("_b")) & missing["model"].eqNullSafe(F.col("_m")),
-                            "left").drop("_b", "_m"))
+    same_pair = missing["brand"].eqNullSafe(F.col("_b")) & missing["model"].eqNullSafe(F.col("_m"))
+    missing = missing.join(broadcast_if_bounded(ids), same_pair, "left").drop("_b", "_m")
     return priced, missing

@@ -29,10 +29,12 @@ def _table(spark, base):
 
 
 def scan_fixed_width(spark: SparkSession, base: str) -> DataFrame:
+    """Whole 21-byte records of every dump file, undecoded."""
     return ops.scan_fixed_width(_dumps(spark, base))
 
 
 def unpack_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded dump records, valid or with an error, without writing sinks."""
     return ops.unpack_blacklist(_dumps(spark, base))
 
 
@@ -56,27 +58,33 @@ def run_unpack_blacklist(dumps: DataFrame, out_dir: str) -> DataFrame:
 
 
 def unpack_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    """Run the unpack job into a fresh work folder; return the decoded records."""
     return run_unpack_blacklist(_dumps(spark, base), work_dir(spark, "unpack_blacklist"))
 
 
 def dump_file_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per dump file: size, whole records, leftover bytes, undecodable records and id range."""
     return ops.dump_file_summary(_dumps(spark, base))
 
 
 def encode_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Valid dump records encoded as keyed topic messages."""
     return ops.encode_messages(ops.unpack_blacklist(_dumps(spark, base)))
 
 
 def decode_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Every topic message decoded (key id, id, phone, time) or flagged with an error."""
     return ops.decode_messages(_messages(spark, base)).select(
         "partition", "offset", "key_id", "id", "phone", "datetime", "error")
 
 
 def message_key_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Valid messages whose key is missing, carries another id or has the wrong width."""
     return ops.message_key_mismatches(_messages(spark, base))
 
 
 def current_blacklist(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listed phone: rows, distinct entries, first and last listing."""
     return ops.current_blacklist(_table(spark, base))
 
 
@@ -89,19 +97,23 @@ def run_merge_blacklist_unique(messages: DataFrame, existing: DataFrame, target:
 
 
 def merge_blacklist_unique(spark: SparkSession, base: str) -> DataFrame:
+    """The blacklist table merged with the topic without duplicate rows, written as a new table."""
     target = f"{work_dir(spark, 'merge_blacklist')}/blacklist"
     return run_merge_blacklist_unique(_messages(spark, base), _table(spark, base), target)
 
 
 def reconcile_blacklist_topic_table(spark: SparkSession, base: str) -> DataFrame:
+    """Entries counted differently in the topic and in the blacklist table."""
     return ops.reconcile(ops.ingest_rows(_messages(spark, base)), _table(spark, base))
 
 
 def blacklist_growth_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Entries, phones and newly listed phones per month of listing."""
     return ops.growth_by_month(_table(spark, base))
 
 
 def validate_blacklist_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Export rows that cannot be published, with the first problem found."""
     return ops.invalid_exports(read_table(spark, base, "blacklist_exports"))
 
 
@@ -124,10 +136,12 @@ def publish_blacklist(spark: SparkSession, base: str) -> DataFrame:
 
 
 def invalid_blacklist_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Blacklist phone values that cannot match a ten-digit customer number."""
     return ops.invalid_phones(_table(spark, base))
 
 
 def duplicate_topic_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages sent more than once: same key and value at several offsets."""
     return ops.duplicate_messages(_messages(spark, base))
 
 

@@ -26,50 +26,62 @@ def _stored(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_brand_model(spark: SparkSession, base: str) -> DataFrame:
+    """Every offer with the brand and model its title gives."""
     return ops.split_brand_model(_offers(spark, base))
 
 
 def avg_price_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Mean counted price per brand and model, truncated to an integer."""
     return ops.avg_price_by_model(_offers(spark, base))
 
 
 def price_spread_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Per model: offers, sellers and lowest, highest and mean counted price."""
     return ops.price_spread_by_model(_offers(spark, base))
 
 
 def seller_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller: offers, distinct models and mean counted price."""
     return ops.seller_summary(_offers(spark, base))
 
 
 def offers_per_brand(spark: SparkSession, base: str) -> DataFrame:
+    """Per brand: offers, models and share of all offers."""
     return ops.offers_per_brand(_offers(spark, base))
 
 
 def catalogue_changes(spark: SparkSession, base: str) -> DataFrame:
+    """A fresh build against the stored catalogue: added, removed, repriced or same."""
     return ops.catalogue_changes(_offers(spark, base), _stored(spark, base))
 
 
 def merge_title_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Titles that differ only in case or white space, grouped, with the most common one."""
     return ops.merge_title_variants(_offers(spark, base))
 
 
 def catalogue_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How far each stored price is from the mean price of current offers."""
     return ops.catalogue_price_drift(_offers(spark, base), _stored(spark, base))
 
 
 def income_threshold_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalogue model: the monthly instalment and the income needed for approval."""
     return ops.income_threshold_by_model(_stored(spark, base))
 
 
 def offer_file_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per harvested CSV file: rows and unusable titles and prices."""
     return ops.offer_file_quality(_offers(spark, base))
 
 
 def price_index_by_seller(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller: mean ratio of its prices to the mean price of the same model."""
     return ops.price_index_by_seller(_offers(spark, base))
 
 
 def approx_price_quantiles_by_brand(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quartiles of counted prices per brand."""
     return ops.approx_price_quantiles_by_brand(_offers(spark, base))
 
 
@@ -237,10 +249,12 @@ OFFERS_CSV_ROUND_TRIP_SQL = "SELECT title, price, seller, ram, memory FROM offer
 
 
 def match_offer_titles_to_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct offer title with the catalogue model it most likely names."""
     return match_titles(_offers(spark, base), _stored(spark, base))
 
 
 def impute_missing_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated prices for models whose offers give no usable price."""
     priced, missing = models_without_price(_offers(spark, base), _stored(spark, base))
     return impute_prices(priced, missing).select(
         "smartphone_id", F.col("brand").alias("smartphone_brand"),

@@ -32,27 +32,32 @@ def decided(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct request typed, or with the problem that makes it unusable."""
     return parsed_requests(spark, base).select(*ops.PARSED_COLUMNS)
 
 
 def flag_blacklisted(spark: SparkSession, base: str) -> DataFrame:
+    """Valid requests with whether, and how often, their phone is blacklisted."""
     valid = ops.valid_requests(parsed_requests(spark, base))
     return ops.flag_blacklisted(valid, read_table(spark, base, "blacklist")).select(
         "request_id", "ctn", "blacklisted", "hits")
 
 
 def lookup_price(spark: SparkSession, base: str) -> DataFrame:
+    """Valid requests with whether the catalogue knows their product and its price."""
     valid = ops.valid_requests(parsed_requests(spark, base))
     return ops.lookup_price(valid, read_table(spark, base, "smartphones")).select(
         "request_id", "smartphone_id", "known", "price")
 
 
 def check_affordability(spark: SparkSession, base: str) -> DataFrame:
+    """Valid priced requests with an income, with the income rule's terms and verdict."""
     valid = ops.valid_requests(parsed_requests(spark, base))
     return ops.check_affordability(valid, read_table(spark, base, "smartphones"))
 
 
 def count_blacklist_hits(spark: SparkSession, base: str) -> DataFrame:
+    """Blacklist rows per phone, the lookup behind the blacklist decision."""
     return ops.blacklist_hits(read_table(spark, base, "blacklist"))
 
 
@@ -116,6 +121,7 @@ def decide_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def render_responses(spark: SparkSession, base: str) -> DataFrame:
+    """The JSON response of every decision."""
     return ops.render_responses(decided(spark, base))
 
 
@@ -146,6 +152,7 @@ def _outcome_counts() -> list[Column]:
 
 
 def decisions_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: requests, approvals, rejections by reason, errors and approval rate."""
     rows = decided(spark, base).withColumn("day", utc_date("received_at"))
     agg = rows.groupBy("day").agg(F.count(F.lit(1)).alias("requests"), *_outcome_counts(),
                                   F.count_if(F.col("error").isNotNull()).alias("errors"))
@@ -155,6 +162,7 @@ def decisions_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approval_rate_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalogue model: decisions, approvals, rejections by reason and approval rate."""
     rows = decided(spark, base).where(F.col("error").isNull() & F.col("known"))
     per_id = rows.groupBy("smartphone_id").agg(F.count(F.lit(1)).alias("decisions"), *_outcome_counts())
     catalogue = read_table(spark, base, "smartphones").select(
@@ -166,6 +174,7 @@ def approval_rate_by_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejection_reasons_by_brand(spark: SparkSession, base: str) -> DataFrame:
+    """Rejections per brand and reason with each reason's share of the brand."""
     rows = decided(spark, base).where((F.col("result") == RESULT_REJECTED) & F.col("known"))
     catalogue = read_table(spark, base, "smartphones").select(
         "smartphone_id", F.col("smartphone_brand").alias("brand"))
@@ -177,11 +186,13 @@ def rejection_reasons_by_brand(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_error_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Unusable requests counted by the first problem found."""
     return (decided(spark, base).where(F.col("error").isNotNull())
             .groupBy(F.col("error").alias("kind")).agg(F.count(F.lit(1)).alias("requests")))
 
 
 def unknown_product_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Product ids that valid requests ask for but the catalogue lacks, with their demand."""
     rows = decided(spark, base).where(
         F.col("smartphone_id").isNotNull() & ~F.col("known")
         & (F.col("error").isNull() | (F.col("error") == "product")))
@@ -194,6 +205,7 @@ def unknown_product_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_requested_models(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
+    """The 20 catalogue models asked for most often."""
     valid = ops.valid_requests(parsed_requests(spark, base))
     catalogue = read_table(spark, base, "smartphones").select(
         "smartphone_id", "smartphone_brand", "smartphone_model")
@@ -207,6 +219,7 @@ def top_requested_models(spark: SparkSession, base: str, top: int = 20) -> DataF
 
 
 def top_requesting_phones(spark: SparkSession, base: str, top: int = 100) -> DataFrame:
+    """The 100 phones sending the most valid requests, with their outcomes."""
     rows = decided(spark, base).where(F.col("ctn").isNotNull())
     per = rows.groupBy("ctn").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -219,6 +232,7 @@ def top_requesting_phones(spark: SparkSession, base: str, top: int = 100) -> Dat
 
 
 def latest_decision_per_phone(spark: SparkSession, base: str) -> DataFrame:
+    """Each phone's most recent decision and how many it has."""
     rows = decided(spark, base).where(F.col("error").isNull())
     latest = F.max_by(F.struct("request_id", "received_at", "result", "reason"),
                       F.struct("received_at", "request_id"))
@@ -241,6 +255,7 @@ def catalogue_coverage_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def income_bands_by_result(spark: SparkSession, base: str, width: int = 50_000) -> DataFrame:
+    """Decisions per 50,000-wide band of declared income, result and reason."""
     rows = decided(spark, base).where(F.col("error").isNull() & F.col("income").isNotNull())
     band = F.try_multiply(F.floor(F.col("income") / F.lit(float(width))), F.lit(width).cast("long"))
     return (rows.groupBy(band.alias("band"), "result", "reason")

@@ -35,12 +35,14 @@ def late_request_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_request_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Requests delivered more than once, with their number of copies."""
     return (_requests(spark, base).groupBy("request_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at"))
             .where(F.col("copies") >= 2))
 
 
 def audit_log_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Audit-log rows and distinct phones per day and result."""
     log = read_table(spark, base, "request_log")
     phone = F.when(F.col("ctn") != NO_PHONE, F.col("ctn"))
     return (log.groupBy(F.to_date("log_timestamp").alias("day"), "result")
@@ -48,6 +50,7 @@ def audit_log_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_repeat_rejections(spark: SparkSession, base: str, at_least: int = 3) -> DataFrame:
+    """Phones rejected three or more times in the audit log."""
     log = read_table(spark, base, "request_log").where(
         F.col("ctn").isNotNull() & (F.col("ctn") != NO_PHONE))
     rejected = F.col("result") == RESULT_REJECTED
@@ -74,6 +77,7 @@ def approx_distinct_requesters_by_day(spark: SparkSession, base: str,
 
 def approx_income_quantiles_by_model(spark: SparkSession, base: str,
                                      accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of income per requested model."""
     valid = ops.valid_requests(parsed_requests(spark, base)).where(F.col("income").isNotNull())
     ids = broadcast_if_bounded(read_table(spark, base, "smartphones").select("smartphone_id"))
     q = F.percentile_approx("income", [0.5, 0.9], accuracy)
@@ -141,11 +145,13 @@ def blacklist_listing_age_at_rejection(spark: SparkSession, base: str,
 
 
 def link_phones_by_iin(spark: SparkSession, base: str) -> DataFrame:
+    """Phones grouped into customers through shared national ids."""
     valid = ops.valid_requests(parsed_requests(spark, base))
     return phone_components(valid)
 
 
 def extend_blacklist_by_iin(spark: SparkSession, base: str) -> DataFrame:
+    """Phones not listed themselves but linked by national ids to a listed phone."""
     components = phone_components(ops.valid_requests(parsed_requests(spark, base)))
     listed = read_table(spark, base, "blacklist").where(F.col("phone").isNotNull()).select("phone")
     return linked_to_blacklist(components, listed)

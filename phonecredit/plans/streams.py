@@ -37,6 +37,7 @@ def _stream_session(spark: SparkSession) -> SparkSession:
 
 
 def ingest_blacklist_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Drain the topic into a fresh blacklist table as a checkpointed stream; return its rows."""
     stream_spark = _stream_session(spark)
     out = work_dir(spark, "ingest_blacklist")
     query = bl_stream.start_ingest(read_table_stream(stream_spark, base, "blacklist_messages"),
@@ -46,6 +47,7 @@ def ingest_blacklist_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_blacklist_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Running hourly counts of topic messages, valid messages and phones."""
     stream_spark = _stream_session(spark)
     out = work_dir(spark, "blacklist_counts_by_hour")
     counts = bl_stream.hourly_message_counts(read_table_stream(stream_spark, base, "blacklist_messages"))
@@ -54,6 +56,7 @@ def stream_blacklist_counts_by_hour(spark: SparkSession, base: str) -> DataFrame
 
 
 def stream_new_blacklisted_phones(spark: SparkSession, base: str) -> DataFrame:
+    """Each phone's first message on the topic, as a stream."""
     stream_spark = _stream_session(spark)
     out = work_dir(spark, "new_blacklisted_phones")
     firsts = bl_stream.first_listing_per_phone(read_table_stream(stream_spark, base, "blacklist_messages"))
@@ -63,6 +66,7 @@ def stream_new_blacklisted_phones(spark: SparkSession, base: str) -> DataFrame:
 
 def decide_request_stream(spark: SparkSession, base: str,
                           now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
+    """Decide requests as a checkpointed stream into fresh sinks; return the decisions."""
     stream_spark = _stream_session(spark)
     out = work_dir(spark, "decide_request_stream")
     query = dec_stream.start_decision_stream(
@@ -76,6 +80,7 @@ def decide_request_stream(spark: SparkSession, base: str,
 
 
 def stream_decision_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Running hourly counts of requests, approvals, rejections and errors."""
     stream_spark = _stream_session(spark)
     out = work_dir(spark, "decision_counts_by_hour")
     counts = dec_stream.hourly_decision_counts(read_table_stream(stream_spark, base, "purchase_requests"),

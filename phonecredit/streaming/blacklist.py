@@ -41,6 +41,7 @@ def start_ingest(messages: DataFrame, table_path: str, error_path: str, checkpoi
 
 
 def read_ingested(spark, table_path: str) -> DataFrame:
+    """The blacklist rows an ingest stream has written."""
     return spark.read.parquet(table_path).select(*ops.BLACKLIST_COLUMNS)
 
 

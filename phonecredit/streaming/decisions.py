@@ -72,10 +72,12 @@ def start_decision_stream(requests: DataFrame, load_blacklist: Callable[[], Data
 
 
 def read_decisions(spark, out_dir: str) -> DataFrame:
+    """The decisions a decision stream has written."""
     return spark.read.parquet(f"{out_dir}/decisions").select(*ops.DECISION_COLUMNS)
 
 
 def read_audit(spark, out_dir: str) -> DataFrame:
+    """The audit rows a decision stream has written."""
     return spark.read.parquet(f"{out_dir}/audit").select(*ops.AUDIT_COLUMNS)
 
 
