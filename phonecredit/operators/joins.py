@@ -28,7 +28,7 @@ NULL_KEY_SALTS = 64
 
 
 def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` left-joined to ``lookup`` on ``left_key == right_key``.
 
     ``lookup`` must hold one row per key. It is broadcast when a bounded count
@@ -36,9 +36,12 @@ def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
     ``df`` with a null key get a salt so they spread over many partitions
     instead of piling into one; non-null keys keep salt 0 on both sides, so
     the matches are unchanged. A hot non-null key is left to adaptive
-    execution, which splits skewed partitions of the left side.
+    execution, which splits skewed partitions of the left side. With
+    ``max_rows=None`` the size check is skipped (for a lookup that grows with
+    the data and is costly to compute twice); adaptive execution may still
+    broadcast it once its real size is known.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    if max_rows is not None and lookup.limit(max_rows + 1).count() <= max_rows:
         return df.join(F.broadcast(lookup), df[left_key] == lookup[right_key], "left")
     salt = F.when(F.col(left_key).isNull(),
                   F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(NULL_KEY_SALTS))) \

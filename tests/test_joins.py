@@ -17,3 +17,10 @@ def test_broadcast_only_when_bounded(spark):
     small = spark.range(10)
     assert broadcast_if_bounded(small, max_rows=10) is not small
     assert broadcast_if_bounded(small, max_rows=9) is small
+
+
+def test_left_lookup_without_size_check(spark):
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id long, k string")
+    right = spark.createDataFrame([("a", 10)], "rk string, v int")
+    got = sorted((r.id, r.v) for r in left_lookup(left, right, "k", "rk", max_rows=None).collect())
+    assert got == [(1, 10), (2, None), (3, None)]
