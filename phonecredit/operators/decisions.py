@@ -45,9 +45,11 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     # the compact parsed columns removes them without sorting (and without a
     # second shuffle when the rows were spread by request_id). The barrier
     # after it keeps later filters from re-running the parse.
-    return computed_once(parsed.select("request_id", "url", "ctn", "iin", "smartphone_id", "income",
-                                       "creation_date", F.col("problem").alias("error"), *extra)
-                         .distinct())
+    typed = parsed.select("request_id", "url", "ctn", "iin", "smartphone_id", "income",
+                          "creation_date", F.col("problem").alias("error"), *extra)
+    # A stream keeps only the ids it has seen as de-duplication state.
+    distinct = typed.dropDuplicates(["request_id"]) if typed.isStreaming else typed.distinct()
+    return computed_once(distinct)
 
 
 def valid_requests(parsed: DataFrame) -> DataFrame:
