@@ -26,8 +26,9 @@ from phonecredit.llm.storage import stored
 from phonecredit.llm.words import batches_by_key, find_words, run_codes, slices, whole_runs
 
 # A minimiser found more often than this has its windows counted one by one in
-# a distributed aggregation instead of meeting in one bucket.
-BUCKET_RUNS = 4000
+# a distributed aggregation instead of meeting in one bucket. A full bucket of
+# 35-word windows takes about 150 MB.
+BUCKET_RUNS = 20_000
 
 
 def super_kmers(batch: pa.RecordBatch, window: int, minimiser: int) -> pa.Table:
@@ -116,7 +117,8 @@ def repeated_ranges(docs: DataFrame, window: int = 35, minimiser: int = 12,
 
     runs = stored(docs.mapInArrow(find_runs, StructType([_long("key"), id_field, _long("first"), _long("windows")])),
                   "super-kmers")
-    often = runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored, so that the join deals both sides anew and Spark can split a hot key.
+    often = stored(runs.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-minimisers")
     wanted = (runs.join(often, "key").groupBy("id")
               .agg(F.collect_list(F.struct("key", "first", "windows", "n")).alias("runs")))
     found = docs.join(wanted, "id")

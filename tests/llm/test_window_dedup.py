@@ -36,7 +36,7 @@ def made_up_texts(seed=3):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("bucket_runs", [4000, 3])
+@pytest.mark.parametrize("bucket_runs", [20_000, 3])
 def test_equals_brute_force(spark, bucket_runs):
     rows = made_up_texts()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
