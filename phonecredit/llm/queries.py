@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phonecredit.llm.near_copies import near_copies
 from phonecredit.llm.window_dedup import remove_repeated_windows
 from phonecredit.sources.tables import read_table
 
@@ -18,3 +19,8 @@ def repeated_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words left of each document once every repeated 35-word window is gone."""
     cut = remove_repeated_windows(read_table(spark, base_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents grouped by links of at least 80 % shared 5-word shingles."""
+    return near_copies(read_table(spark, base_dir, "documents"))
