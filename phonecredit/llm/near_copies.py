@@ -109,16 +109,18 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= need
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose sets link."""
-    both = (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b"))
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The (a, b) pairs whose sets link. Texts travel rather than their sets,
+    which are larger and do not compress."""
+    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+            .select("a", "b", "text_a", "text_b"))
 
     def compare(batches):
         for batch in batches:
-            keep = [linked(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
-                    for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            for part in slices(batch, "text_a"):
+                sets = zip(*(shingle_sets(part.column(text), size) for text in ("text_a", "text_b")))
+                keep = [linked(a, b, percent) for a, b in sets]
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.mapInArrow(compare, pairs.schema)
 
@@ -202,15 +204,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
                    .select(F.col("hub.id").alias("a"), F.col("other.id").alias("b")).distinct(), "hub-pairs")
     wanted = stored(shared.join(hubs, "key").select("id").distinct(), "compared")
 
-    def pack_sets(batches):
-        for batch in batches:
-            for part in slices(batch):
-                sets = [s.tobytes() for s in shingle_sets(part.column("text"), size)]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "set"])
-
-    sets = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"])
-                  .mapInArrow(pack_sets, StructType([id_field, StructField("set", BinaryType())])), "sets")
-    links = stored(_verified(pairs, sets, percent), "links")
+    compared = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
+    links = stored(_verified(pairs, compared, size, percent), "links")
     groups = connected_components(links)
 
     # Then compare the pairs that those links have not joined yet.
@@ -225,7 +220,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
             .where(_can_link("one", "two", percent))
             .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
             .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_verified(rest, sets, percent), "links")
+    more = stored(_verified(rest, compared, size, percent), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
