@@ -89,10 +89,11 @@ def _can_link(a: str, b: str, percent: int) -> Column:
     """Length and positional filters for two prefix entries of one shingle.
 
     Sets of sizes m and n that share s elements link when
-    100 * s >= percent * (m + n - s).
+    100 * s >= percent * (m + n - s). A linked pair passes at the first
+    shingle it shares: nothing before it is shared, and what follows suffices.
     """
     size_a, size_b, at_a, at_b = (F.col(f"{x}.{y}") for y in ("size", "at") for x in (a, b))
-    most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
+    most = F.least(size_a - at_a, size_b - at_b)
     return ((100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
             & ((100 + percent) * most >= percent * (size_a + size_b)))
 
