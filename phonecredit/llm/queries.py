@@ -7,14 +7,38 @@ apply the operators of this package with production settings.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phonecredit.llm.bpe import round_trip
 from phonecredit.llm.near_copies import near_copies
+from phonecredit.llm.token_files import read_token_table, with_ids_crc32, write_token_table
 from phonecredit.llm.window_dedup import remove_repeated_windows
+from phonecredit.session import work_dir
 from phonecredit.sources.tables import read_table
 
 
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The byte-level BPE tokenizer in ``folder`` (by default TOKENIZER_DIR)."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as a token table; report each one's place and checksum."""
+    path = work_dir(spark, "tokens")
+    write_token_table(read_table(spark, base_dir, "documents"), path, tokenizer_definition())
+    return with_ids_crc32(read_token_table(spark, path)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token counts and digests of all documents, encoded and decoded again."""
+    return round_trip(read_table(spark, base_dir, "documents"), tokenizer_definition())
+
+
 def repeated_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words left of each document once every repeated 35-word window is gone."""
     cut = remove_repeated_windows(read_table(spark, base_dir, "documents"))
