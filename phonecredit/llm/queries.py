@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonecredit.llm.bpe import round_trip
+from phonecredit.llm.language import predict_languages
+from phonecredit.llm.line_dedup import repeated_line_runs
+from phonecredit.llm.mixing import mix_sources
 from phonecredit.llm.near_copies import near_copies
+from phonecredit.llm.passages import repeated_passages
+from phonecredit.llm.quality import quality_rules
 from phonecredit.llm.token_files import read_token_table, with_ids_crc32, write_token_table
+from phonecredit.llm.vector_copies import vector_copies
 from phonecredit.llm.window_dedup import remove_repeated_windows
 from phonecredit.session import work_dir
 from phonecredit.sources.tables import read_table
@@ -48,3 +54,40 @@ def repeated_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents grouped by links of at least 80 % shared 5-word shingles."""
     return near_copies(read_table(spark, base_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mix_sources(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main language of every document, with a third held out of the fit."""
+    return predict_languages(read_table(spark, base_dir, "documents"))
+
+
+def copied_line_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of lines in documents that are copies of earlier ones."""
+    return repeated_line_runs(read_table(spark, base_dir, "documents"))
+
+
+def embedding_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings grouped by links of a cosine of at least 0.98."""
+    return vector_copies(read_table(spark, base_dir, "embeddings"))
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur more than once in the documents."""
+    return repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def trusted_documents(spark: SparkSession, base_dir: str, most: int = 5000) -> DataFrame:
+    """Ids of at most ``most`` documents labelled good and not toxic, chosen by hash."""
+    labels = read_table(spark, base_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
+    return labels.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality statistics and verdict for every document."""
+    return quality_rules(read_table(spark, base_dir, "documents"), trusted_documents(spark, base_dir))
