@@ -203,7 +203,11 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     pairs = stored(near.join(hubs, "key").where(F.col("hub.id") < F.col("other.id"))
                    .where(_can_link("hub", "other", percent))
                    .select(F.col("hub.id").alias("a"), F.col("other.id").alias("b")).distinct(), "hub-pairs")
-    wanted = stored(shared.join(hubs, "key").select("id").distinct(), "compared")
+    # Only texts with some partner that passes the filters are ever compared.
+    partner = near.withColumnRenamed("other", "partner")
+    wanted = stored(near.join(partner, (near["key"] == partner["key"]) & (F.col("other.id") != F.col("partner.id"))
+                              & _can_link("other", "partner", percent), "left_semi")
+                    .select("other.id").distinct(), "compared")
 
     compared = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
     links = stored(_verified(pairs, compared, size, percent), "links")
