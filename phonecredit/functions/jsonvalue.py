@@ -16,7 +16,7 @@ from phonecredit.functions.timefmt import parse_datetime_text
 
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,[0-9]+\)|FLOAT|DOUBLE)$"
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
@@ -67,6 +67,21 @@ def _drop_fields(df: DataFrame, fields) -> DataFrame:
     return df.drop(*[f"_{k}_{n}" for n in fields for k in ("x", "t", "s")])
 
 
+def with_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, the variant that a whole text holds; null if the text is
+    not one JSON value.
+
+    Spark's parser stops after the first value. The text is therefore read as
+    the first of two elements, the second being its length: anything after the
+    value would move or hide that number.
+    """
+    size = F.length(F.col(text)).cast("string")
+    pair = df.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), size, F.lit("]"))))
+    whole = ((F.try_variant_get("_pair", "$[1]", "string") == size)
+             & F.try_variant_get("_pair", "$[2]", "variant").isNull())
+    return pair.withColumn(name, F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
+
+
 def with_parsed_request(df: DataFrame, body: str = "body", url: str = "url") -> DataFrame:
     """Add the typed request fields ctn, iin, smartphone_id, income,
     creation_date and ``problem``, the first check that fails in this order:
@@ -81,7 +96,7 @@ def with_parsed_request(df: DataFrame, body: str = "body", url: str = "url") ->
     """
     fields = {"ctn": "$.ctn", "sid": "$.smartphoneID", "inc": "$.income",
               "iin": "$.iin", "cd": "$.creationDate"}
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(body)))
+    parsed = with_json(df, body, "_v")
     keyed = parsed.withColumn(
         "_keys", F.map_keys(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")))
     staged = _with_fields(keyed, "_v", fields)
@@ -127,7 +142,7 @@ def with_blacklist_value(df: DataFrame, value: str = "value") -> DataFrame:
     """
     fields = {"id": "$.id", "phone": "$.phone", "dt": "$.datetime"}
     decoded = df.withColumn("_text", utf8_text(F.col(value)))
-    parsed = decoded.withColumn("_v", F.try_parse_json(F.col("_text")))
+    parsed = with_json(decoded, "_text", "_v")
     staged = _with_fields(parsed.withColumn("_obj", is_object(F.col("_v"))), "_v", fields)
     t = {n: F.col(f"_t_{n}") for n in fields}
     s = {n: F.col(f"_s_{n}") for n in fields}

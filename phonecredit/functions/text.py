@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A price counts when its text is a plain decimal number.
-COUNTED_PRICE_REGEX = r"^-?[0-9]+(\.[0-9]+)?$"
+COUNTED_PRICE_REGEX = r"\A-?[0-9]+(\.[0-9]+)?\z"
 # A price page's integer part: optional minus and ASCII digits.
-INTEGER_TEXT_REGEX = r"^-?[0-9]+$"
-TEN_DIGIT_PHONE_REGEX = r"^[0-9]{10}$"
+INTEGER_TEXT_REGEX = r"\A-?[0-9]+\z"
+TEN_DIGIT_PHONE_REGEX = r"\A[0-9]{10}\z"
 
 
 def _col(c: Column | str) -> Column:

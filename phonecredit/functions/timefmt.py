@@ -10,7 +10,7 @@ from phonecredit.constants import DATETIME_FORMAT
 _MICROS_PER_DAY = 86_400_000_000
 # year-month-day hour:minute:second with one- or two-digit fields and a
 # four-digit year.
-DATETIME_TEXT_REGEX = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATETIME_TEXT_REGEX = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def utc_date(ts: Column | str) -> Column:

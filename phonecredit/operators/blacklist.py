@@ -172,7 +172,7 @@ def growth_by_month(blacklist: DataFrame) -> DataFrame:
 def valid_export_id(id_text: Column) -> Column:
     """The id as a long when it is a decimal integer from 0 to 4294967295."""
     value = id_text.try_cast("long")
-    return F.when(id_text.rlike(r"^[0-9]+$") & value.between(0, MAX_ID), value)
+    return F.when(id_text.rlike(r"\A[0-9]+\z") & value.between(0, MAX_ID), value)
 
 
 def check_exports(exports: DataFrame) -> DataFrame:

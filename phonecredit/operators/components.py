@@ -1,14 +1,7 @@
 """Connected components of the phone / national-id graph.
 
 Each valid request links its phone (ctn) to its national id (iin); phones that
-share an id, directly or through other phones, belong to one customer. The
-components come from minimum-label propagation over the bipartite edge list:
-every phone starts with its own text as label; each round an id takes the
-least label of its phones, each phone the least label of its ids and then the
-label of that label (pointer jumping, so long chains settle in a number of
-rounds that grows with the logarithm of their length). Rounds stop when no
-label changes. Each round is a few joins and aggregations over the edges,
-and the labels are checkpointed every round so lineage stays short.
+share an id, directly or through other phones, belong to one customer.
 """
 
 from __future__ import annotations
@@ -16,46 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonecredit.session import checkpoint_root
+from phonecredit.operators.graph import connected_components
+from phonecredit.operators.storage import stored
 
 
-def phone_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def phone_components(edges: DataFrame) -> DataFrame:
     """(ctn, iin) edges -> (ctn, component, phones, iins).
 
     component is the least ctn (code-point order) of the phone's component;
-    phones and iins count the distinct phones and ids in it. Raises if the
-    labels have not settled after ``max_rounds`` rounds.
+    phones and iins count the distinct phones and ids in it. Each phone is
+    linked to the least phone of each of its ids, so the graph has no more
+    edges than there are distinct (phone, id) pairs. Aggregated sides are
+    stored before they are joined, which lets Spark split the rows of a busy
+    id or of the largest component.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select("ctn", "iin").where(F.col("ctn").isNotNull() & F.col("iin").isNotNull()) \
-        .distinct().checkpoint(eager=True)
-    # The edges are checkpointed, so the starting labels need no checkpoint.
-    labels = links.select("ctn").distinct().withColumn("label", F.col("ctn"))
-    for _ in range(max_rounds):
-        id_labels = (links.join(labels, "ctn").groupBy("iin").agg(F.min("label").alias("id_label")))
-        proposed = (links.join(id_labels, "iin").groupBy("ctn")
-                    .agg(F.min("id_label").alias("proposed")))
-        stepped = (labels.join(proposed, "ctn", "left")
-                   .select("ctn", "label", F.least("label", "proposed").alias("next")))
-        # Pointer jumping: a phone also takes the label of its new label,
-        # which roughly halves the remaining distance every round.
-        hop = stepped.select(F.col("ctn").alias("_via"), F.col("next").alias("_hop"))
-        updated = (stepped.join(hop, stepped["next"] == hop["_via"], "left")
-                   .select("ctn", F.least("next", "_hop").alias("next"), "label")
-                   .select("ctn", F.col("next").alias("label"),
-                           (F.col("next") < F.col("label")).alias("_moved"))
-                   .checkpoint(eager=True))
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = (links.join(labels, "ctn").groupBy("label")
-             .agg(F.count_distinct("ctn").alias("phones"), F.count_distinct("iin").alias("iins")))
-    return (labels.join(sizes, "label")
-            .select("ctn", F.col("label").alias("component"), "phones", "iins"))
+    pairs = stored(edges.select("ctn", "iin").where("ctn IS NOT NULL AND iin IS NOT NULL").distinct(), "phone-ids")
+    least = stored(pairs.groupBy("iin").agg(F.min("ctn").alias("least")), "least-phones")
+    components = connected_components(pairs.join(least, "iin").select("ctn", "least")).withColumnRenamed("id", "ctn")
+    phones = components.groupBy("component").agg(F.count(F.lit(1)).alias("phones"))
+    # An id belongs to the component of its least phone.
+    iins = (least.join(components, least["least"] == components["ctn"])
+            .groupBy("component").agg(F.count(F.lit(1)).alias("iins")))
+    sizes = stored(phones.join(iins, "component"), "component-sizes")
+    return components.join(sizes, "component").select("ctn", "component", "phones", "iins")
 
 
 def linked_to_blacklist(components: DataFrame, listed_phones: DataFrame) -> DataFrame:

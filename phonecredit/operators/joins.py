@@ -27,28 +27,23 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 NULL_KEY_SALTS = 64
 
 
-def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """``df`` left-joined to ``lookup`` on ``left_key == right_key``.
 
-    ``lookup`` must hold one row per key. It is broadcast when a bounded count
-    proves it small. Otherwise the join shuffles both sides, and rows of
-    ``df`` with a null key get a salt so they spread over many partitions
-    instead of piling into one; non-null keys keep salt 0 on both sides, so
-    the matches are unchanged. A hot non-null key is left to adaptive
-    execution, which splits skewed partitions of the left side. With
-    ``max_rows=None`` the size check is skipped (for a lookup that grows with
-    the data and is costly to compute twice); adaptive execution may still
-    broadcast it once its real size is known.
+    ``lookup`` must hold one row per key; ``df`` may be a stream. Spark
+    broadcasts the lookup when it measures it as small. Otherwise both sides
+    are shuffled, and rows of ``df`` with a null key get a salt so they spread
+    over many partitions; the salt is a hash of the row's plain columns, so a
+    task that runs again deals its rows alike. Non-null keys keep salt 0 on
+    both sides, so matches are unchanged, and adaptive execution splits the
+    rows of a hot key.
     """
-    if max_rows is not None and lookup.limit(max_rows + 1).count() <= max_rows:
-        return df.join(F.broadcast(lookup), df[left_key] == lookup[right_key], "left")
-    salt = F.when(F.col(left_key).isNull(),
-                  F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(NULL_KEY_SALTS))) \
-        .otherwise(F.lit(0))
+    plain = [F.col(name) for name, kind in df.dtypes
+             if kind.split("(")[0] in ("string", "bigint", "int", "double", "timestamp", "binary", "decimal")]
+    salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(*plain), F.lit(NULL_KEY_SALTS))).otherwise(F.lit(0))
     # The key and its salt travel as one struct so that both shape the
     # shuffle; a null key never equals anything, salted or not.
-    salted = df.withColumn("_salted_key", F.struct(F.col(left_key).alias("k"), salt.alias("s")))
+    salted = df.withColumn("_salted_key", F.struct(F.col(left_key).alias("k"), salt.cast("int").alias("s")))
     side = lookup.withColumn("_salted_key_r", F.struct(F.col(right_key).alias("k"), F.lit(0).alias("s")))
     cond = salted["_salted_key"] == side["_salted_key_r"]
     return salted.join(side, cond, "left").drop("_salted_key", "_salted_key_r")

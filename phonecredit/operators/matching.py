@@ -20,7 +20,6 @@ from phonecredit.operators.catalogue import avg_price_by_model
 from phonecredit.operators.joins import broadcast_if_bounded
 
 TITLE_PARTS_REGEX = r"^(\S+) (.+?) ([0-9]+)/([0-9]+) ?gb(?: (.*))?$"
-MAX_EXTRA_WORDS = 3
 
 
 def with_title_keys(df: DataFrame, title: Column, prefix: str = "") -> DataFrame:
@@ -78,10 +77,10 @@ def match_titles(offers: DataFrame, catalogue: DataFrame) -> DataFrame:
     series_side = broadcast_if_bounded(_one_per_key(cat, ["brand_n", "series_n"])
                                        .withColumnsRenamed({"brand_n": "k_b2", "series_n": "k_s2"}))
 
-    # Suffix level: cut the title after its colour plus 0..2 more words; the
-    # longest cut that names a catalogue title wins. At most three keys per title.
+    # Suffix level: cut the title after each word that follows the memory size;
+    # the longest cut that names a catalogue title wins.
     words = F.split(F.col("rest_n"), " ")
-    cuts = F.transform(F.sequence(F.lit(1), F.least(F.size(words), F.lit(MAX_EXTRA_WORDS))),
+    cuts = F.transform(F.sequence(F.lit(1), F.size(words)),
                        lambda k: F.struct(k.alias("kept"), F.concat_ws(
                            " ", F.regexp_extract(F.col("norm"), r"^(.*?[0-9]+/[0-9]+ ?gb)", 1),
                            F.array_join(F.slice(words, 1, k), " ")).alias("key")))

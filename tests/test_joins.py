@@ -8,8 +8,13 @@ def test_left_lookup_paths_agree(spark):
     left = spark.createDataFrame(rows, "id long, k string")
     right = spark.createDataFrame([(f"k{i}", i) for i in range(5)], "rk string, v int")
     broadcast = sorted(map(tuple, left_lookup(left, right, "k", "rk").collect()))
-    shuffled = left_lookup(left, right, "k", "rk", max_rows=1)
-    assert sorted(map(tuple, shuffled.collect())) == broadcast
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = sorted(map(tuple, left_lookup(left, right, "k", "rk").collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert shuffled == broadcast
     assert len(broadcast) == 300
 
 
@@ -19,8 +24,8 @@ def test_broadcast_only_when_bounded(spark):
     assert broadcast_if_bounded(small, max_rows=9) is small
 
 
-def test_left_lookup_without_size_check(spark):
+def test_left_lookup_keeps_null_keys(spark):
     left = spark.createDataFrame([(1, "a"), (2, None), (3, "b")], "id long, k string")
     right = spark.createDataFrame([("a", 10)], "rk string, v int")
-    got = sorted((r.id, r.v) for r in left_lookup(left, right, "k", "rk", max_rows=None).collect())
+    got = sorted((r.id, r.v) for r in left_lookup(left, right, "k", "rk").collect())
     assert got == [(1, 10), (2, None), (3, None)]
