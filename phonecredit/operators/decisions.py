@@ -166,9 +166,10 @@ def audit_rows(decisions: DataFrame, last_id: int, now: Column) -> DataFrame:
     return numbered.select("id", "url", "ctn", "result", now.alias("log_timestamp"))
 
 
-def audit_clock(text: str) -> Column:
-    """A zoneless audit time from text, truncated to whole seconds."""
-    ts = F.to_timestamp_ntz(F.lit(text))
+def audit_clock(text: str | None = None) -> Column:
+    """A zoneless audit time in whole seconds: from text, or else the local
+    time at which the rows are computed."""
+    ts = F.localtimestamp() if text is None else F.to_timestamp_ntz(F.lit(text))
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts),
                                 F.hour(ts), F.minute(ts), F.floor(F.second(ts)))
 

@@ -14,6 +14,7 @@ from phonecredit.functions.timefmt import utc_date
 from phonecredit.operators import decisions as ops
 from phonecredit.operators.joins import broadcast_if_bounded
 from phonecredit.session import work_dir
+from phonecredit.sources.appends import append_once, has_rows_stored
 from phonecredit.sources.jdbc import append_table
 from phonecredit.sources.tables import read_table
 
@@ -67,30 +68,39 @@ def decide_requests_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_decide_requests(spark: SparkSession, base: str, out_dir: str,
-                        audit_table: str | None = None, now: str = DEFAULT_AUDIT_NOW,
+                        audit_table: str | None = None, now: str | None = None,
                         audit_jdbc: dict | None = None, run_id: str | None = None) -> DataFrame:
+    """``decide_and_log`` over the stored tables under ``base``."""
+    return decide_and_log(*(read_table(spark, base, name) for name in
+                            ("purchase_requests", "blacklist", "smartphones", "request_log")),
+                          out_dir, audit_table, now, audit_jdbc, run_id)
+
+
+def decide_and_log(requests: DataFrame, blacklist: DataFrame, catalogue: DataFrame, request_log: DataFrame,
+                   out_dir: str, audit_table: str | None = None, now: str | None = None,
+                   audit_jdbc: dict | None = None, run_id: str | None = None) -> DataFrame:
     """The decision job: decide every request once and write each output from
-    the stored decisions.
+    the stored decisions. Inputs may come from anywhere, a database included.
 
     Writes under ``out_dir``: ``decisions`` (all rows), ``quarantine`` (error
     rows), ``responses`` (one JSON response per decision) and appends audit rows
-    to ``audit_table`` (default ``out_dir/audit``), ids continuing after the
-    largest id of the stored request_log; with ``audit_jdbc`` (the arguments
-    of ``sources.jdbc.append_table``: url, table, driver) the same rows are
-    appended to a database table too. The audit rows form the run's own
-    partition (``run_id``, default: the name of ``out_dir``), so re-running a
-    failed run replaces them. Returns the decisions read back.
+    to ``audit_table`` (default ``out_dir/audit``; see ``append_audit``),
+    stamped ``now`` (default: the current time). With ``audit_jdbc`` (the
+    arguments of ``sources.jdbc.append_table``: url, table, driver) the same
+    rows are appended to a database table too. ``run_id`` (default: the name of
+    ``out_dir``) names the run in the audit table. Returns the decisions read
+    back.
     """
+    spark = requests.sparkSession
     decisions_path = f"{out_dir}/decisions"
-    decided(spark, base).write.mode("overwrite").parquet(decisions_path)
+    parsed = ops.parse_requests(requests.select("request_id", "url", "body", "received_at"))
+    ops.decide(parsed, blacklist, catalogue).write.mode("overwrite").parquet(decisions_path)
     stored = spark.read.parquet(decisions_path)
     stored.where(F.col("error").isNotNull()).select(
         F.lit("request").alias("stage"), F.col("request_id").cast("string").alias("ref"),
         "error", "url").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     ops.render_responses(stored).write.mode("overwrite").parquet(f"{out_dir}/responses")
-    last = ops.last_log_id(read_table(spark, base, "request_log"))
-    audit = ops.audit_rows(stored, last, ops.audit_clock(now))
-    logged = append_audit(audit, audit_table or f"{out_dir}/audit", run_id or _run_name(out_dir))
+    logged = append_audit(stored, request_log, audit_table or f"{out_dir}/audit", run_id or _run_name(out_dir), now)
     if audit_jdbc:
         append_table(logged, **audit_jdbc)
     return stored.select(*ops.DECISION_COLUMNS)
@@ -100,24 +110,25 @@ def _run_name(out_dir: str) -> str:
     return out_dir.rstrip("/").rsplit("/", 1)[-1]
 
 
-def append_audit(rows: DataFrame, audit_table: str, run_id: str) -> DataFrame:
+def append_audit(decisions: DataFrame, request_log: DataFrame, audit_table: str, run_id: str,
+                 now: str | None = None) -> DataFrame:
     """Add one run's audit rows to the audit table (created when absent).
 
-    The rows go to the table's ``run_id=<run_id>`` partition with dynamic
-    partition overwrite: re-running a run after a failure replaces its own
-    rows instead of logging them twice, and other runs' rows stay untouched.
-    Readers select the audit columns and ignore ``run_id``. Returns the run's
-    rows read back from the table.
+    Ids continue after the largest id in ``request_log`` and in the audit table.
+    The table may hold rows of any other origin; they stay as they are. A run is
+    logged once: running it again after a failure adds only what is missing.
+    Returns the run's rows read back from the table.
     """
-    (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(audit_table))
-    written = rows.sparkSession.read.parquet(audit_table)
-    return written.where(F.col("run_id") == run_id).select(*ops.AUDIT_COLUMNS)
+    spark = decisions.sparkSession
+    last = ops.last_log_id(request_log)
+    if has_rows_stored(spark, audit_table):
+        last = max(last, ops.last_log_id(spark.read.parquet(audit_table)))
+    return append_once(ops.audit_rows(decisions, last, ops.audit_clock(now)), audit_table, run_id)
 
 
 def decide_requests(spark: SparkSession, base: str) -> DataFrame:
     """Run the decision job into a fresh work folder; return the decisions."""
-    return run_decide_requests(spark, base, work_dir(spark, "decide_requests"))
+    return run_decide_requests(spark, base, work_dir(spark, "decide_requests"), now=DEFAULT_AUDIT_NOW)
 
 
 def render_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -126,14 +137,12 @@ def render_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_audit_rows(spark: SparkSession, base: str, audit_table: str,
-                   now: str = DEFAULT_AUDIT_NOW, run_id: str | None = None) -> DataFrame:
-    """Append one audit row per decision to ``audit_table`` (created when
-    absent), ids continuing after the largest id of the stored request_log.
-    Give ``run_id`` to make a re-run replace its rows (see ``append_audit``).
+                   now: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Append one audit row per decision to ``audit_table`` (see
+    ``append_audit``). Give ``run_id`` so that a repeated run is logged once.
     Returns the appended rows."""
-    last = ops.last_log_id(read_table(spark, base, "request_log"))
-    rows = ops.audit_rows(decided(spark, base), last, ops.audit_clock(now))
-    return append_audit(rows, audit_table, run_id or uuid.uuid4().hex)
+    return append_audit(decided(spark, base), read_table(spark, base, "request_log"), audit_table,
+                        run_id or uuid.uuid4().hex, now)
 
 
 def audit_rows(spark: SparkSession, base: str, now: str = DEFAULT_AUDIT_NOW) -> DataFrame:

@@ -27,11 +27,12 @@ def _requests(spark, base):
 
 def late_request_report(spark: SparkSession, base: str) -> DataFrame:
     """Requests received before some request with a smaller id, and by how much."""
-    distinct = _requests(spark, base).select("request_id", "received_at").dropDuplicates(["request_id"])
-    marked = running_max_before(distinct, "request_id", "received_at", name="latest_before")
-    late = marked.where(F.col("received_at") < F.col("latest_before"))
-    lateness = (F.unix_micros("latest_before") - F.unix_micros("received_at")) / F.lit(1e6)
-    return late.select("request_id", "received_at", lateness.alias("lateness_seconds"))
+    distinct = _requests(spark, base).select("request_id", F.unix_micros("received_at").alias("at")) \
+        .dropDuplicates(["request_id"])
+    # As a number, a time keeps its instant whatever the session's time zone.
+    late = running_max_before(distinct, "request_id", "at", name="latest").where("at < latest")
+    return late.select("request_id", F.timestamp_micros("at").alias("received_at"),
+                       ((F.col("latest") - F.col("at")) / F.lit(1e6)).alias("lateness_seconds"))
 
 
 def duplicate_request_deliveries(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as an object of it."""
+    sc = spark.sparkContext
+    found = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(sc._jsc.hadoopConfiguration()), found
+
+
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its Parquet files.
@@ -23,13 +30,12 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     as one file is picked out of ``base_dir`` by name. The schema is taken from
     the stored files, never inferred from data.
     """
-    import os
-
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if "://" in path or os.path.isdir(path):
+    fs, stored = file_system(spark, path)
+    if fs.getFileStatus(stored).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

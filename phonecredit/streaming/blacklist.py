@@ -12,28 +12,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonecredit.operators import blacklist as ops
+from phonecredit.sources.appends import append_once
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def batch_part(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other checkpoint's batches share.
+
+    The query id is kept with the checkpoint: it survives restarts, and a new
+    checkpoint gets a new one.
+    """
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def start_ingest(messages: DataFrame, table_path: str, error_path: str, checkpoint: str,
                  available_now: bool = True):
     """Append each valid message's (id, phone, datetime) to the blacklist table.
 
-    Each micro-batch writes its own ``batch_id=<n>`` folder with overwrite, so
-    a retried batch replaces its own output instead of adding it twice; the
-    table is the union of those folders. Invalid messages go to
+    The table may exist already, with rows of any origin. Each micro-batch is
+    added once, also when it is retried; a new checkpoint replays the topic and
+    adds its messages again. Invalid messages go to
     ``error_path`` with their partition and offset. Copies of a message give
     copies of the row. Returns the started query.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = ops.decode_messages(batch)
-        decoded.where(F.col("error").isNull()).select(*ops.BLACKLIST_COLUMNS) \
-            .write.mode("overwrite").parquet(_batch_folder(table_path, batch_id))
-        decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error") \
-            .write.mode("overwrite").parquet(_batch_folder(error_path, batch_id))
+        decoded, part = ops.decode_messages(batch), batch_part(batch, batch_id)
+        append_once(decoded.where(F.col("error").isNull()).select(*ops.BLACKLIST_COLUMNS), table_path, part)
+        append_once(decoded.where(F.col("error").isNotNull()).select("partition", "offset", "error"),
+                    error_path, part)
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -4,31 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phonecredit.constants import RESULT_APPROVED, RESULT_REJECTED
 from phonecredit.operators import decisions as ops
-
-
-def _last_id_before(spark, marks_root: str, batch_id: int) -> int | None:
-    """Largest audit id written by batches before ``batch_id``, from the
-    one-row marks those batches left (one row per batch, never the rows)."""
-    if batch_id == 0:
-        return None
-    try:
-        marks = spark.read.parquet(marks_root)
-    except AnalysisException:
-        return None
-    top = marks.where(F.col("batch_id") < batch_id).agg(F.max("last_id")).first()[0]
-    return int(top) if top is not None else None
+from phonecredit.sources.appends import append_once, has_rows_stored
+from phonecredit.streaming.blacklist import batch_part
 
 
 def start_decision_stream(requests: DataFrame, load_blacklist: Callable[[], DataFrame],
                           load_catalogue: Callable[[], DataFrame],
                           load_request_log: Callable[[], DataFrame],
-                          out_dir: str, checkpoint: str, now: Column,
+                          out_dir: str, checkpoint: str, now: Column | None = None,
                           available_now: bool = True):
     """Decide requests micro-batch by micro-batch.
 
@@ -36,34 +24,29 @@ def start_decision_stream(requests: DataFrame, load_blacklist: Callable[[], Data
     before the batches are formed; the ids seen live in the checkpointed state,
     so a copy arriving in a later batch (or after a restart) is still dropped.
     For every batch the blacklist and catalogue are loaded again, so an update
-    counts from the next batch on. Each batch writes ``decisions``,
-    ``quarantine``, ``responses`` and ``audit`` folders named
-    ``batch_id=<n>`` with overwrite, so a retried batch replaces its own
-    output. Audit ids continue after the largest id of the stored log and of
-    earlier batches, which each leave a one-row mark of their last id.
+    counts from the next batch on. Each batch adds its rows once to the tables
+    ``decisions``, ``quarantine``, ``responses`` and ``audit`` under
+    ``out_dir``, also when it is retried. Audit ids continue after the largest
+    id of the stored log and of the audit table; each batch leaves a one-row
+    mark of its last id for the next one. ``now`` is the time in the audit rows,
+    by default the time of the batch.
     """
-    decisions_root = f"{out_dir}/decisions"
-    marks_root = f"{out_dir}/audit_marks"
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, part = batch.sparkSession, batch_part(batch, batch_id)
         parsed = ops.parse_requests(batch.select("request_id", "url", "body", "received_at"))
-        folder = f"{decisions_root}/batch_id={batch_id}"
-        ops.decide(parsed, load_blacklist(), load_catalogue()).write.mode("overwrite").parquet(folder)
-        stored = spark.read.parquet(folder)
-        stored.where(F.col("error").isNotNull()).select("request_id", "url", "error") \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        ops.render_responses(stored).write.mode("overwrite") \
-            .parquet(f"{out_dir}/responses/batch_id={batch_id}")
+        stored = append_once(ops.decide(parsed, load_blacklist(), load_catalogue()), f"{out_dir}/decisions", part)
+        append_once(stored.where(F.col("error").isNotNull()).select("request_id", "url", "error"),
+                    f"{out_dir}/quarantine", part)
+        append_once(ops.render_responses(stored), f"{out_dir}/responses", part)
         last = ops.last_log_id(load_request_log())
-        earlier = _last_id_before(spark, marks_root, batch_id)
-        if earlier is not None:
-            last = max(last, earlier)
-        audit_folder = f"{out_dir}/audit/batch_id={batch_id}"
-        ops.audit_rows(stored, last, now).write.mode("overwrite").parquet(audit_folder)
-        written = spark.read.parquet(audit_folder).agg(F.max("id")).first()[0]
-        spark.createDataFrame([(written if written is not None else last,)], "last_id long") \
-            .write.mode("overwrite").parquet(f"{marks_root}/batch_id={batch_id}")
+        mark, audit = f"{out_dir}/audit_marks/{batch_part(batch, batch_id - 1)}", f"{out_dir}/audit"
+        for earlier in (mark, audit):
+            if has_rows_stored(spark, earlier):
+                last = max(last, ops.last_log_id(spark.read.parquet(earlier)))
+                break
+        written = append_once(ops.audit_rows(stored, last, ops.audit_clock() if now is None else now), audit, part)
+        spark.createDataFrame([(max(last, ops.last_log_id(written)),)], "id long") \
+            .write.mode("overwrite").parquet(f"{out_dir}/audit_marks/{part}")
 
     distinct = requests.dropDuplicates(["request_id"])
     writer = distinct.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -126,3 +126,21 @@ def test_rerunning_a_decision_run_logs_once(spark, small_base, scratch):
     assert spark.read.parquet(audit).count() == logged == decided
     run_decide_requests(spark, small_base, os.path.join(scratch, "run-2"), audit_table=audit)
     assert spark.read.parquet(audit).count() == 2 * logged
+
+
+def test_runs_continue_an_existing_log(spark, small_base, scratch):
+    import os
+
+    from phonecredit.plans.decisions import run_decide_requests
+    from phonecredit.sources.tables import read_table
+    log = read_table(spark, small_base, "request_log")
+    audit = os.path.join(scratch, "log")
+    log.write.parquet(audit)
+    decided = 0
+    for run in ("run-1", "run-2", "run-2"):
+        decided += run_decide_requests(spark, small_base, os.path.join(scratch, run), audit_table=audit) \
+            .where("error IS NULL").count()
+    old = {r.id for r in log.select("id").collect()}
+    ids = [r.id for r in spark.read.parquet(audit).select("id").collect()]
+    assert len(ids) == len(set(ids)) == len(old) + decided * 2 // 3
+    assert sorted(set(ids) - old) == list(range(max(old) + 1, max(old) + 1 + decided * 2 // 3))

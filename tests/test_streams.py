@@ -162,3 +162,24 @@ def test_hourly_decision_counts_survive_restart(spark, small_base, scratch):
                               F.count_if(F.col("result") == "Отказ").alias("rejected"),
                               F.count_if(F.col("error").isNotNull()).alias("errors")))
     assert first == want
+
+
+def test_new_checkpoint_adds_to_an_existing_table(spark, small_base, scratch):
+    table = os.path.join(scratch, "table")
+    read_table(spark, small_base, "blacklist").write.parquet(table)
+    before = spark.read.parquet(table).count()
+    valid = bl_ops.ingest_rows(read_table(spark, small_base, "blacklist_messages")).count()
+    for n in (1, 2):
+        bl_stream.start_ingest(read_table_stream(spark, small_base, "blacklist_messages"), table,
+                               os.path.join(scratch, "errors"), os.path.join(scratch, f"ckpt-{n}")).awaitTermination()
+        assert spark.read.parquet(table).count() == before + n * valid
+
+
+def test_stream_reads_a_folder_table_by_uri(spark, small_base, scratch):
+    messages = read_table(spark, small_base, "blacklist_messages")
+    messages.repartition(3).write.parquet(table_path(scratch, "blacklist_messages"))
+    stream = read_table_stream(spark, f"file:{scratch}", "blacklist_messages")
+    table = os.path.join(scratch, "table")
+    bl_stream.start_ingest(stream, table, os.path.join(scratch, "errors"),
+                           os.path.join(scratch, "ckpt")).awaitTermination()
+    assert spark.read.parquet(table).count() == bl_ops.ingest_rows(messages).count()
