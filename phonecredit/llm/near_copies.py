@@ -110,9 +110,27 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= need
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _hubs(near: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For rows sorted by shingle and size, the row that each is compared with
+    first. ``near`` says which rows have the shingle and about the size of the
+    row before.
+
+    Rows of one shingle and size class take the first of them. That one takes
+    the row before it, if near, which ties the classes together.
+    """
+    classes = np.floor(np.log(sizes) / np.log(100 / percent)) if percent < 100 else sizes
+    starts = ~near
+    starts[1:] |= classes[1:] != classes[:-1]
+    rows = np.arange(len(near))
+    hubs = np.maximum.accumulate(np.where(starts, rows, 0))
+    return np.where(starts & near, rows - 1, hubs)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (a, b) pairs whose sets link. Texts travel rather than their sets,
-    which are larger and do not compress."""
+    which are larger and do not compress; those without a pair stay behind."""
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
+    texts = stored(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b"))
 
@@ -123,7 +141,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
                 keep = [linked(a, b, percent) for a, b in sets]
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(compare, pairs.schema)
+    return stored(both.mapInArrow(compare, pairs.schema), "links")
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5,
@@ -172,62 +190,63 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
                   .where("n > 1").select("digest", "first"), "equal-sets")
     copies = stored(texts.join(same, "digest").where("id IS NOT NULL").select("id", "first").distinct(), "copies")
 
-    # Only shingles that two prefixes share can give a pair. Rows are sorted
-    # over many tasks by shingle and id, so a common one is spread out too.
-    entries = found.where("key IS NOT NULL AND id IS NOT NULL").select("key", "id", "size", "at")
+    # Only shingles that two prefixes share can give a pair. Rows are sorted by
+    # shingle and size over many tasks, so a common shingle is spread out too.
+    later = copies.where("id <> first").select("id")
+    entries = (found.where("key IS NOT NULL AND id IS NOT NULL").select("key", "id", "size", "at")
+               .join(later, "id", "left_anti").select("key", "size", "id", "at"))
 
     def shared_only(batches):
-        held = None  # the last row so far; whether to keep it may depend on the next
-        before = True  # whether the row before that one has its key; unknown at first
+        # The last row so far waits for its next one. ``before``: whether the row before it is near in size.
+        held, before = None, True
         for batch in batches:
             if not len(batch):
                 continue
-            table = pa.Table.from_batches([held, batch] if held else [batch])
-            keys = table.column("key").to_numpy()
-            equal = keys[1:] == keys[:-1]
-            keep = np.append(equal, False) | np.insert(equal, 0, before)
-            before = bool(keep[-1])
-            yield from table.slice(0, len(table) - 1).filter(pa.array(keep[:-1])).to_batches()
-            held = table.slice(len(table) - 1).combine_chunks().to_batches()[0]
+            table = pa.Table.from_batches([batch])
+            if held:
+                table = pa.concat_tables([held.select(table.column_names), table]).combine_chunks()
+            keys, sizes = table.column("key").to_numpy(), table.column("size").to_numpy().astype(np.int64)
+            near = (keys[1:] == keys[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
+            keep = np.append(near, True) | np.insert(near, 0, before)
+            hubs = pa.array(_hubs(np.insert(near, 0, False), sizes, percent))
+            with_hubs = table
+            for name in ("id", "size", "at"):
+                with_hubs = with_hubs.append_column(f"hub_{name}", table.column(name).take(hubs))
+            if held:
+                with_hubs = pa.concat_tables([held, with_hubs.slice(1)])
+            yield from with_hubs.slice(0, len(table) - 1).filter(pa.array(keep[:-1])).to_batches()
+            held, before = with_hubs.slice(len(table) - 1), bool(near[-1]) if len(near) else before
         if held:
-            yield held  # its key may go on in the next task
-
-    shared = (entries.repartitionByRange("key", "id").sortWithinPartitions("key")
-              .mapInArrow(shared_only, entries.schema))
-    shared = stored(shared.join(copies, "id", "left").where("first IS NULL OR first = id").drop("first"), "shared")
-
-    # First compare each text only with the one of least id at each shingle.
-    hubs = stored(shared.groupBy("key").agg(F.min(F.struct("id", "size", "at")).alias("hub"),
-                                            F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "hubs")
-    near = shared.select("key", F.struct("id", "size", "at").alias("other"))
-    pairs = stored(near.join(hubs, "key").where(F.col("hub.id") < F.col("other.id"))
-                   .where(_can_link("hub", "other", percent))
-                   .select(F.col("hub.id").alias("a"), F.col("other.id").alias("b")).distinct(), "hub-pairs")
-    # Only texts with some partner that passes the filters are ever compared.
-    partner = near.withColumnRenamed("other", "partner")
-    wanted = stored(near.join(partner, (near["key"] == partner["key"]) & (F.col("other.id") != F.col("partner.id"))
-                              & _can_link("other", "partner", percent), "left_semi")
-                    .select("other.id").distinct(), "compared")
-
-    compared = stored(docs.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "compared-texts")
-    links = stored(_verified(pairs, compared, size, percent), "links")
+            yield from held.to_batches()  # its shingle may go on in the next task
+
+    schema = StructType([*entries.schema, *(StructField(f"hub_{x}", entries.schema[x].dataType)
+                                            for x in ("id", "size", "at"))])
+    shared = stored(entries.repartitionByRange("key", "size", "id").sortWithinPartitions("key", "size", "id")
+                    .mapInArrow(shared_only, schema), "shared")
+
+    # First compare each text only with one other at each shingle.
+    one, hub = F.struct("id", "size", "at").alias("one"), F.struct(
+        F.col("hub_id").alias("id"), F.col("hub_size").alias("size"), F.col("hub_at").alias("at")).alias("hub")
+    pairs = stored(shared.where("id <> hub_id").select(one, hub).where(_can_link("hub", "one", percent))
+                   .select(F.least("hub.id", "one.id").alias("a"), F.greatest("hub.id", "one.id").alias("b")).distinct(),
+                   "hub-pairs")
+    links = _verified(pairs, docs, size, percent)
     groups = connected_components(links)
 
     # Then compare the pairs that those links have not joined yet.
-    placed = stored(shared.join(groups, "id", "left")
-                    .select("key", F.struct("id", "size", "at").alias("one"),
-                            F.coalesce("component", "id").alias("group")), "placed")
+    placed = shared.join(groups, "id", "left").select("key", one, F.coalesce("component", "id").alias("group"))
     split = stored(placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                    .where("low < high").select("key"), "split-shingles")
-    left = placed.join(split, "key")
+    left = stored(placed.join(split, "key"), "split-entries")
     right = left.select("key", F.col("one").alias("two"), F.col("group").alias("group_two"))
-    rest = (left.join(right, "key").where("one.id < two.id AND group <> group_two")
-            .where(_can_link("one", "two", percent))
-            .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_verified(rest, compared, size, percent), "links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+    rest = stored(left.join(right, "key").where("one.id < two.id AND group <> group_two")
+                  .where(_can_link("one", "two", percent))
+                  .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
+                  .join(pairs, ["a", "b"], "left_anti"), "other-pairs")
+    if not rest.isEmpty():
+        more = _verified(rest, docs, size, percent)
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
 
     nodes = (texts.join(copies, "id", "left").withColumn("node", F.coalesce("first", "id"))
              .join(groups.withColumnRenamed("id", "node"), "node", "left"))
