@@ -83,7 +83,7 @@ def remove_line_runs(docs: DataFrame, runs: DataFrame, doc_id: str = "doc_id", t
     # What stays is the lines before each run and those after the last one.
     ends = F.concat(F.col("_cuts"), F.array(F.struct(F.size("_lines").alias("first_line"), F.lit(0).alias("n_lines"))))
     held = computed_once(cut.where("_cuts IS NOT NULL").withColumn("_ends", ends))
-    begin = lambda i: F.when(i == 0, 0).otherwise(
+    begin = lambda i: F.when(i == 0, 0).otherwise(
         F.get("_ends", i - 1)["first_line"] + F.get("_ends", i - 1)["n_lines"])
     kept = F.flatten(F.transform("_ends", lambda end, i: F.slice("_lines", begin(i) + 1, end["first_line"] - begin(i))))
     touched = (held.withColumn("_kept", kept).where(F.size("_kept") > 0)

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from phonecredit.llm.words import find_words, mix, run_codes, slices
@@ -35,6 +36,8 @@ from phonecredit.operators.storage import stored
 # Slots of the shingle counts: 4 MB, whatever the size of the corpus.
 _SLOT_BITS = 20
 _BLOCKS = 64
+# Rows of a shingle that the others are compared with first.
+_HUBS = 32
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -110,20 +113,27 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= need
 
 
-def _hubs(near: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """For rows sorted by shingle and size, the row that each is compared with
-    first. ``near`` says which rows have the shingle and about the size of the
-    row before.
+def _first_partners(near: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by shingle and size, the pairs of rows to compare first.
 
-    Rows of one shingle and size class take the first of them. That one takes
-    the row before it, if near, which ties the classes together.
+    ``near`` says which rows have the shingle and about the size of the row
+    before. Rows of one shingle and size class are paired with the first
+    ``_HUBS`` of them, and those with the last row of the class before, if near.
+    So pairs grow with the rows, not with their square, and yet nearly all
+    texts of a large group get linked even if many of its pairs are too unlike.
     """
     classes = np.floor(np.log(sizes) / np.log(100 / percent)) if percent < 100 else sizes
     starts = ~near
     starts[1:] |= classes[1:] != classes[:-1]
     rows = np.arange(len(near))
-    hubs = np.maximum.accumulate(np.where(starts, rows, 0))
-    return np.where(starts & near, rows - 1, hubs)
+    first = np.maximum.accumulate(np.where(starts, rows, 0))
+    tied = rows[near[first] & (rows - first < _HUBS)]
+    one, two = [tied], [first[tied] - 1]
+    for i in range(_HUBS):
+        later = rows[rows - first > i]
+        one.append(later)
+        two.append(first[later] + i)
+    return np.concatenate(one), np.concatenate(two)
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -197,39 +207,37 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
                .join(later, "id", "left_anti").select("key", "size", "id", "at"))
 
     def shared_only(batches):
+        """Shared entries, and among them rows without a key: pairs to compare first."""
         # The last row so far waits for its next one. ``before``: whether the row before it is near in size.
         held, before = None, True
-        for batch in batches:
-            if not len(batch):
-                continue
-            table = pa.Table.from_batches([batch])
-            if held:
-                table = pa.concat_tables([held.select(table.column_names), table]).combine_chunks()
-            keys, sizes = table.column("key").to_numpy(), table.column("size").to_numpy().astype(np.int64)
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
+            keys = table.column("key").to_numpy()
+            sizes, at = (table.column(x).to_numpy().astype(np.int64) for x in ("size", "at"))
             near = (keys[1:] == keys[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
             keep = np.append(near, True) | np.insert(near, 0, before)
-            hubs = pa.array(_hubs(np.insert(near, 0, False), sizes, percent))
-            with_hubs = table
-            for name in ("id", "size", "at"):
-                with_hubs = with_hubs.append_column(f"hub_{name}", table.column(name).take(hubs))
-            if held:
-                with_hubs = pa.concat_tables([held, with_hubs.slice(1)])
-            yield from with_hubs.slice(0, len(table) - 1).filter(pa.array(keep[:-1])).to_batches()
-            held, before = with_hubs.slice(len(table) - 1), bool(near[-1]) if len(near) else before
-        if held:
-            yield from held.to_batches()  # its shingle may go on in the next task
-
-    schema = StructType([*entries.schema, *(StructField(f"hub_{x}", entries.schema[x].dataType)
-                                            for x in ("id", "size", "at"))])
-    shared = stored(entries.repartitionByRange("key", "size", "id").sortWithinPartitions("key", "size", "id")
-                    .mapInArrow(shared_only, schema), "shared")
-
-    # First compare each text only with one other at each shingle.
-    one, hub = F.struct("id", "size", "at").alias("one"), F.struct(
-        F.col("hub_id").alias("id"), F.col("hub_size").alias("size"), F.col("hub_at").alias("at")).alias("hub")
-    pairs = stored(shared.where("id <> hub_id").select(one, hub).where(_can_link("hub", "one", percent))
-                   .select(F.least("hub.id", "one.id").alias("a"), F.greatest("hub.id", "one.id").alias("b")).distinct(),
-                   "hub-pairs")
+            one, two = _first_partners(np.insert(near, 0, False), sizes, percent)
+            fit = (100 + percent) * np.minimum(sizes[one] - at[one], sizes[two] - at[two]) >= percent * (
+                sizes[one] + sizes[two])
+            a, b = (table.column("id").take(pa.array(x[fit])) for x in (one, two))
+            pairs = pa.table({"id": a, "partner": b}).group_by(["id", "partner"]).aggregate([])
+            entries = table.slice(0, len(table) - 1).filter(pa.array(keep[:-1]))
+            for part in (entries, pairs):
+                yield from pa.table([part.column(f.name) if f.name in part.column_names else pa.nulls(len(part), f.type)
+                                     for f in with_partner], schema=with_partner).to_batches()
+            held, before = table.slice(len(table) - 1).to_batches()[0], bool(near[-1]) if len(near) else before
+        if held:  # its shingle may go on in the next task
+            yield pa.RecordBatch.from_arrays([*held.columns, pa.nulls(1, with_partner.field("partner").type)],
+                                             schema=with_partner)
+
+    schema = StructType([*entries.schema, StructField("partner", id_field.dataType)])
+    with_partner = to_arrow_schema(schema)
+    mixed = stored(entries.repartitionByRange("key", "size", "id").sortWithinPartitions("key", "size", "id")
+                   .mapInArrow(shared_only, schema), "shared")
+    shared = mixed.where("key IS NOT NULL")
+    one = F.struct("id", "size", "at").alias("one")
+    pairs = stored(mixed.where("key IS NULL").select(F.least("id", "partner").alias("a"),
+                                                     F.greatest("id", "partner").alias("b")).distinct(), "first-pairs")
     links = _verified(pairs, docs, size, percent)
     groups = connected_components(links)
 

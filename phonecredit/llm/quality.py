@@ -35,7 +35,7 @@ def words_of(text: Column) -> Column:
 def pair_slots(words: Column) -> Column:
     """Hash slots of the pairs of neighbouring words; ``words`` must be a
     stored column, as it is read once per pair."""
-    ending = lambda word: F.right(word, F.lit(ENDING))
+    ending = lambda word: F.right(word, F.lit(ENDING))
     return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
                        lambda word, i: F.pmod(F.xxhash64(ending(word), ending(F.get(words, i + 1))), F.lit(SLOTS)))
 
@@ -97,7 +97,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = -0.6,
     placed = F.sort_array(F.transform("windows", lambda w, i: F.struct(w.alias("w"), i.alias("i"))))
     third = computed_once(second.withColumn("placed", F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"), placed)).drop("windows"))
-    same = lambda w, i: (w["w"] == F.get("placed", i - 1)["w"]) | (w["w"] == F.get("placed", i + 1)["w"])
+    same = lambda w, i: (w["w"] == F.get("placed", i - 1)["w"]) | (w["w"] == F.get("placed", i + 1)["w"])
     repeats = F.sort_array(F.transform(F.filter("placed", lambda w, i: F.coalesce(same(w, i), F.lit(False))),
                                        lambda w: w["i"]))
     fourth = computed_once(third.withColumn("starts", repeats).drop("placed"))
