@@ -51,6 +51,20 @@ def test_equals_brute_force(spark, seed):
     assert sorted(map(tuple, near_copies(docs).collect())) == brute_force(rows)
 
 
+def test_large_family_of_borderline_copies(spark):
+    """Invented copies of one text, of which many pairs are too unlike to link."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(90):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 3, 4])):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, near_copies(docs).collect())) == brute_force(rows)
+
+
 def test_exact_threshold():
     a = np.arange(90, dtype=np.uint64)
     assert linked(a, np.arange(10, 100, dtype=np.uint64), 80)  # 80 of 100
