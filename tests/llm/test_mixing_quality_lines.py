@@ -81,47 +81,59 @@ def test_quality_statistics_and_verdict(spark):
     assert quality_rules(docs.limit(0), trusted).count() == 0
 
 
-def copied_lines(rows, min_lines, min_chars):
-    """(id, line) of all lines to delete, by looking back for each run."""
-    lines = {i: t.split("\n") for i, t in rows if t is not None and i is not None}
-    seen, gone = set(), set()
-    for i in sorted(lines):
-        for at, line in enumerate(lines[i]):
-            if len(line) >= min_chars and line in seen:
-                gone.add((i, at))
-            seen.add(line)
-            run = tuple(lines[i][at:at + min_lines])
-            if len(run) == min_lines:
-                if run in seen:
-                    gone |= {(i, at + j) for j in range(min_lines)}
-                seen.add(run)
-    return gone
-
-
-def test_line_runs_equal_looking_back(spark):
-    rng = random.Random(8)
+def copied_runs(rows):
+    """(id, first line, lines, characters) of all maximal runs that occurred
+    earlier, by looking back from each line."""
+    texts = {i: t.split("\n") for i, t in rows if t is not None and i is not None}
+    seen, runs = set(), set()
+    for i in sorted(texts):
+        lines, reached = texts[i], 0
+        for at in range(len(lines)):
+            stop = at
+            while stop < len(lines) and tuple(lines[at:stop + 1]) in seen:
+                stop += 1
+            if stop > max(at, reached):
+                runs.add((i, at, stop - at, sum(map(len, lines[at:stop]))))
+                reached = stop
+            seen |= {tuple(lines[at:end]) for end in range(at + 1, len(lines) + 1)}
+    return runs
+
+
+@pytest.mark.parametrize("seed", [8, 9])
+def test_line_runs_equal_looking_back(spark, seed):
+    rng = random.Random(seed)
     short, long = [f"s{i}" for i in range(12)], [f"a line of more than thirty characters {i}" for i in range(40)]
     block = [rng.choice(short) for _ in range(9)]
     rows = []
     for i in range(40):
         lines = [rng.choice(short if rng.random() < 0.8 else long) for _ in range(rng.randrange(1, 20))]
         if i % 3 == 0:
-            lines[2:2] = block
+            lines[2:2] = block[i % 4:]
         rows.append((i * 7 % 41, "\n".join(lines)))
-    rows += [(100, None), (101, ""), (102, rows[0][1]), (None, rows[0][1])]
+    rows += [(100, None), (101, ""), (102, rows[0][1]), (103, "\n".join(["s1"] * 21)), (None, rows[0][1])]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, line string").repartition(3)
-    want = copied_lines(rows, 4, 30)
+    want = copied_runs(rows)
     runs = repeated_line_runs(docs)
-    found = runs.collect()
-    got = [(r.doc_id, line) for r in found for line in range(r.first_line, r.first_line + r.n_lines)]
-    assert len(got) == len(set(got)) and set(got) == want and len(want) > 50
+    found = [tuple(r) for r in runs.collect()]
+    assert len(found) == len(set(found)) and set(found) == want and len(want) > 50
+    gone = {(i, at + j) for i, at, n, chars in want if n >= 4 or chars >= 30 for j in range(n)}
     left = {r.doc_id: r.text for r in remove_line_runs(docs, runs).collect()}
     for i, text in rows:
-        kept = [x for at, x in enumerate((text or "").split("\n")) if (i, at) not in want]
+        kept = [x for at, x in enumerate((text or "").split("\n")) if (i, at) not in gone]
         assert (left[i] == (text if text is None else "\n".join(kept))) if kept else i not in left
     assert repeated_line_runs(docs.limit(0)).count() == 0
 
 
+def test_short_lines_are_measured_together(spark):
+    lines = ["x" * 29, "y" * 29, "z" * 29]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(["new", *lines, "end"])), (3, "other\n" + lines[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    runs = repeated_line_runs(docs)
+    assert sorted(map(tuple, runs.collect())) == [(2, 1, 3, 87), (3, 1, 1, 29)]
+    left = {r.doc_id: r.text for r in remove_line_runs(docs, runs).collect()}
+    assert left == {1: rows[0][1], 2: "new\nend", 3: rows[2][1]}
+
+
 def test_repeated_rows_are_one_text(spark):
     docs = spark.createDataFrame([(1, "a line of more than thirty characters")] * 2, "doc_id long, text string")
     assert repeated_line_runs(docs).count() == 0
