@@ -18,11 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from phonecredit.llm.words import Words, find_words, slices
+from phonecredit.operators.storage import stored
 
 FEATURE_BITS = 16
 UNKNOWN = "und"
@@ -131,22 +132,52 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
 
 def training_spans(docs: DataFrame, most_texts: int, text: str = "text", lang: str = "lang") -> list[tuple[str, str]]:
     """At most ``most_texts`` labelled texts, each cut to one span of words, as
-    (lower-case span, language). The choice goes by a hash of the text."""
+    (lower-case span, language).
+
+    Copies of a text with the same language count once. Every language gets the
+    same number of texts; what one with fewer texts leaves goes to the others.
+    So none is missing unless there are more than ``most_texts`` languages.
+    Within a language the choice goes by a hash of the text.
+    """
     chosen = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("place"))
     schema = "lang string, text string, place long"
 
     def cut(batches):
+        """Spans of the first ``most_texts`` places of each language in this task."""
+        spans: dict[str, dict[int, str]] = {}
+        last: dict[str, int] = {}
         for batch in batches:
-            spans = []
-            for one, place in zip(batch.column("text").to_pylist(), batch.column("place").to_pylist()):
+            for name, one, place in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "place"))):
+                found = spans.setdefault(name, {})
+                if place in found or place > last.get(name, place):
+                    continue
                 words = one.lower().split()
+                if not words:
+                    continue
                 at = place % max(1, len(words) - _SPAN)
-                spans.append(" ".join(words[at:at + _SPAN]))
-            yield batch.set_column(1, "text", pa.array(spans, pa.string()))
-
-    rows = chosen.mapInArrow(cut, schema).where("text <> ''").orderBy("place", "text", "lang").limit(most_texts).collect()
-    return [(r.text, r.lang) for r in rows]
+                found[place] = " ".join(words[at:at + _SPAN])
+                if len(found) >= 2 * most_texts:
+                    first = sorted(found)[:most_texts]
+                    spans[name], last[name] = {p: found[p] for p in first}, first[-1]
+        for name, found in spans.items():
+            first = sorted(found)[:most_texts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(first), pa.string()), pa.array([found[p] for p in first], pa.string()),
+                 pa.array(first, pa.int64())], ["lang", "text", "place"])
+
+    found = stored(chosen.mapInArrow(cut, schema).dropDuplicates(["lang", "place"])
+                   .withColumn("part", F.shiftright("place", 52)), "training-spans")
+    # Only the first parts of each language's hash range are put in order: those
+    # with fewer than ``most_texts`` texts before them.
+    earlier = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = (found.groupBy("lang", "part").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+             .where(F.col("before") < most_texts).select("lang", "part"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    rows = (found.join(stored(first, "training-parts"), ["lang", "part"]).withColumn("turn", turn)
+            .orderBy("turn", "place", "lang").limit(most_texts).collect())
+    return [(r.text, r.lang) for r in sorted(rows, key=lambda r: (r.place, r.text, r.lang))]
 
 
 def fit(spans: list[tuple[str, str]], rounds: int = 60, seed: int = 1) -> LanguageModel:
@@ -227,9 +258,9 @@ def predict_languages(docs: DataFrame, most_texts: int = 2000, doc_id: str = "do
     """Fit on two thirds of the documents and label all of them.
 
     Documents whose id, written out, has a CRC-32 with remainder 1 modulo 3 are
-    held out of the fit. At most ``most_texts`` labelled texts are used. The
-    result is that of ``label_languages`` with held_out after the id. Without
-    any labelled text every text is ``und``.
+    held out of the fit. At most ``most_texts`` labelled texts are used, shared
+    out among the languages. The result is that of ``label_languages`` with
+    held_out after the id. Without any labelled text every text is ``und``.
     """
     held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
     marked = docs.select(F.col(doc_id), F.col(text), F.col(lang), held_out.alias("held_out"))

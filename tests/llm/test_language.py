@@ -1,9 +1,10 @@
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from phonecredit.llm.language import fit, label_languages, marginals, predict_languages
+from phonecredit.llm.language import fit, label_languages, marginals, predict_languages, training_spans
 
 
 def test_marginals_equal_enumeration():
@@ -58,3 +59,15 @@ def test_code_switching_and_odd_rows(spark):
     assert got[1] == ("xa", pytest.approx(0.6, abs=0.02)) and got[None][0] == "xb"
     assert got[2] == got[3] == got[4] == ("und", 0)
     assert predict_languages(docs.limit(0).selectExpr("*", "'x' lang")).count() == 0
+
+
+def test_every_language_is_in_the_sample(spark):
+    # Made-up texts: one is repeated often, and one language is rare.
+    rows = [(f"common {i}", "xa") for i in range(300)] + [(f"copied {i % 3}", "xa") for i in range(900)]
+    rows += [(f"rare {i}", "xb") for i in range(4)] + [("common 1", "xc"), (" ", "xd"), (None, "xa"), ("none", None)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
+    spans = training_spans(docs, 20)
+    assert len(spans) == len(set(spans)) == 20 and set(spans) <= set(rows)
+    assert Counter(lang for _, lang in spans) == {"xa": 15, "xb": 4, "xc": 1}
+    assert spans == training_spans(docs.repartition(2), 20)
+    assert len(training_spans(docs, 2000)) == 308
