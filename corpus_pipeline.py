@@ -32,15 +32,26 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document of least id in every group of near copies."""
+    """Keep the document of least id in every group of near copies, once.
+
+    Rows that share an id are copies. Documents without an id all stay.
+    """
     others = near_copies(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).join(others, "doc_id", "left_anti")
+    return kept.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources reach their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.col("copies").cast("int").alias("_copies"))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    """Repeat or drop documents so that sources reach their target weights.
+
+    Documents without an id are numbered, so that each is taken on its own.
+    """
+    unnamed = stored(docs.where("doc_id IS NULL").withColumn("_number", F.monotonically_increasing_id()), "unnamed")
+    named = docs.where("doc_id IS NOT NULL").withColumn("_number", F.lit(None).cast("long"))
+    keyed = named.union(unnamed).withColumn("_key", F.struct("doc_id", "_number"))
+    copies = (mix_sources(keyed, doc_id="_key").where("copies > 0")
+              .groupBy("_key").agg(F.max("copies").cast("int").alias("_copies")))
+    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(docs.columns))
 
 
