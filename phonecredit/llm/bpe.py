@@ -55,7 +55,7 @@ def chunk_ends(text: bytes) -> list[int]:
     return [*cuts.tolist(), len(text)]
 
 
-def _token_bytes(token: str) -> bytes:
+def token_bytes(token: str) -> bytes:
     """The bytes that a vocabulary entry stands for.
 
     Byte-level vocabularies write a visible Latin-1 character for its own byte
@@ -82,7 +82,7 @@ class TextEncoder:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        ranks = {_token_bytes(t): i for t, i in parsed["model"]["vocab"].items() if t not in special}
+        ranks = {token_bytes(t): i for t, i in parsed["model"]["vocab"].items() if t not in special}
         self.special = set(special)
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                           special_tokens=special)

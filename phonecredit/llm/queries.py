@@ -17,18 +17,20 @@ from phonecredit.llm.language import predict_languages
 from phonecredit.llm.line_dedup import repeated_line_runs
 from phonecredit.llm.mixing import mix_sources
 from phonecredit.llm.near_copies import near_copies
+from phonecredit.llm.packing import pack_documents
 from phonecredit.llm.passages import repeated_passages
 from phonecredit.llm.quality import quality_rules
 from phonecredit.llm.token_files import read_token_table, with_ids_crc32, write_token_table
+from phonecredit.llm.vector_codes import compressed_vectors
 from phonecredit.llm.vector_copies import vector_copies
 from phonecredit.llm.window_dedup import remove_repeated_windows
 from phonecredit.session import work_dir
 from phonecredit.sources.tables import read_table
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
-    """The byte-level BPE tokenizer in ``folder`` (by default TOKENIZER_DIR)."""
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The tokenizer file ``name`` (default: byte-level BPE) in ``folder`` (by default TOKENIZER_DIR)."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     with open(path, encoding="utf-8") as file:
         return file.read()
 
@@ -91,3 +93,15 @@ def trusted_documents(spark: SparkSession, base_dir: str, most: int = 5000) -> D
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality statistics and verdict for every document."""
     return quality_rules(read_table(spark, base_dir, "documents"), trusted_documents(spark, base_dir))
+
+
+def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as one byte per quarter, with codebooks fitted on all of them."""
+    return compressed_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4,096 tokens."""
+    definition = tokenizer_definition(name="word_bpe_49k.json")
+    return with_ids_crc32(pack_documents(read_table(spark, base_dir, "documents"), definition)).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -113,13 +113,13 @@ def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, starts, ends, codes, np.searchsorted(starts, offsets))
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``SLICE_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``most`` bytes of text each."""
     sizes = batch.column(text).cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(sizes.buffers()[1], dtype=np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
     lo = 0
     while lo < len(batch):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES, "right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + most, "right")) - 1)
         yield batch.slice(lo, hi - lo)
         lo = hi
 
