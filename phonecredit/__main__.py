@@ -16,11 +16,11 @@ from __future__ import annotations
 import argparse
 
 from phonecredit.operators.catalogue import build_catalogue
-from phonecredit.plans import blacklist, catalogue, decisions, pages, requests, streams
+from phonecredit.plans import blacklist, catalogue, decisions, pages, refresh, requests, streams
 from phonecredit.session import build_session
 from phonecredit.sources.tables import read_table
 
-REPORT_MODULES = [pages, catalogue, blacklist, decisions, requests, streams]
+REPORT_MODULES = [pages, catalogue, blacklist, decisions, requests, refresh, streams]
 
 
 def _report(name: str):

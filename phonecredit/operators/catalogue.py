@@ -8,7 +8,7 @@ the unweighted mean of counted prices, truncated toward zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonecredit.constants import INCOME_SHARE, INSTALMENT_MONTHS
@@ -214,3 +214,31 @@ def approx_price_quantiles_by_brand(offers: DataFrame, accuracy: int = 10_000) -
             .agg(F.count(F.lit(1)).alias("prices"), q.alias("q"))
             .select("brand", "prices", F.col("q")[0].alias("q25"),
                     F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")))
+
+
+HARVEST_FILE_REGEX = r"\Aoutput_([0-9]{1,10})\.csv\z"
+
+
+def price_history(offers: DataFrame) -> DataFrame:
+    """Validity periods of each model's price over all harvests.
+
+    A harvest is the rows of all files stamped with one Unix time
+    (``output_<seconds>.csv``); other files are ignored. Each harvest prices the
+    models it has counted offers for, as ``avg_price_by_model`` does, and a price
+    stands until a harvest gives another one. Result: brand, model, valid_from,
+    valid_to (start of the next period, null for the last), price and harvests
+    (how many gave that price). Offers are reduced to one row per model and
+    harvest first, so windows see no more rows of a model than there are harvests.
+    """
+    stamp = F.regexp_extract("harvest_file", HARVEST_FILE_REGEX, 1)
+    stamped = offers.where(F.col("harvest_file").rlike(HARVEST_FILE_REGEX)).withColumn("at", stamp.cast("long"))
+    priced = (with_model_and_price(stamped).groupBy("brand", "model", "at")
+              .agg(truncated_int(F.avg("value")).alias("price")).where("price IS NOT NULL"))
+    in_time = Window.partitionBy("brand", "model").orderBy("at")
+    changed = ~F.col("price").eqNullSafe(F.lag("price").over(in_time))
+    periods = (priced.withColumn("changed", changed.cast("int")).withColumn("period", F.sum("changed").over(in_time))
+               .groupBy("brand", "model", "period")
+               .agg(F.min("at").alias("start"), F.first("price").alias("price"), F.count(F.lit(1)).alias("harvests")))
+    following = F.lead("start").over(Window.partitionBy("brand", "model").orderBy("start"))
+    return periods.select("brand", "model", F.timestamp_seconds("start").alias("valid_from"),
+                          F.timestamp_seconds(following).alias("valid_to"), "price", "harvests")

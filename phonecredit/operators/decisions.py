@@ -14,6 +14,8 @@ price or a missing income is an error row; otherwise the income rule decides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from phonecredit.functions.jsonvalue import with_parsed_request
 from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import left_lookup
 from phonecredit.operators.layout import spread_rows
-from phonecredit.operators.ranking import dense_index
+from phonecredit.operators.ranking import dense_index, with_previous
 
 PARSED_COLUMNS = ["request_id", "url", "ctn", "iin", "smartphone_id", "income",
                   "creation_date", "error"]
@@ -149,6 +151,45 @@ def decide(parsed: DataFrame, blacklist: DataFrame, catalogue: DataFrame) -> Dat
         .withColumn("error", rules["error"])
 
 
+def outcomes_by_terms(decided: DataFrame, months: Sequence[int], shares: Sequence[float]) -> DataFrame:
+    """Outcomes of decided requests under every pair of credit terms.
+
+    Result, one row per number of instalments and share of income: months, share,
+    approved, rejected_blacklist, rejected_income and approved_value (sum of the
+    approved prices). Only the income rule depends on the terms, so all pairs are
+    counted side by side in one pass over the decisions.
+    """
+    ok = F.col("error").isNull()
+    open_to_all = ok & ~F.col("blacklisted")
+    counts = [F.count_if(ok & F.col("blacklisted")).alias("listed"), F.count_if(open_to_all).alias("others")]
+    terms = [(m, s) for m in months for s in shares]
+    for i, (m, s) in enumerate(terms):
+        fits = open_to_all & is_affordable(F.col("price"), F.col("income"), m, s)
+        counts += [F.count_if(fits).alias(f"n{i}"),
+                   F.coalesce(F.sum(F.when(fits, F.col("price").cast("long"))), F.lit(0)).alias(f"value{i}")]
+    rows = [F.struct(F.lit(m).alias("months"), F.lit(float(s)).alias("share"), F.col(f"n{i}").alias("approved"),
+                     F.col("listed").alias("rejected_blacklist"), (F.col("others") - F.col(f"n{i}")).alias("rejected_income"),
+                     F.col(f"value{i}").alias("approved_value")) for i, (m, s) in enumerate(terms)]
+    return decided.agg(*counts).select(F.inline(F.array(*rows)))
+
+
+def raised_incomes(decided: DataFrame) -> DataFrame:
+    """Approvals whose direct predecessor, by the same phone for the same
+    product, was rejected for income: the customer declared more the second time.
+
+    ``decided`` also needs received_at, by which the decisions of a phone for a
+    product follow each other, then by request_id.
+    """
+    series = decided.where("error IS NULL").select(
+        "ctn", "smartphone_id", "received_at", "request_id", "income", "result", "reason")
+    follows = with_previous(series, ["ctn", "smartphone_id"], ["received_at", "request_id"],
+                            ["request_id", "income", "reason", "received_at"], F.col("result") == RESULT_APPROVED)
+    waited = F.unix_micros("received_at") - F.unix_micros("previous.received_at")
+    return follows.where(F.col("previous.reason") == REASON_INCOME).select(
+        "request_id", "ctn", "smartphone_id", "income", F.col("previous.request_id").alias("rejected_request_id"),
+        F.col("previous.income").alias("rejected_income"), (waited / 1e6).alias("waited_seconds"))
+
+
 def render_responses(decisions: DataFrame) -> DataFrame:
     """JSON response per decision: result, and reason only when there is one."""
     return (decisions.where(F.col("error").isNull())

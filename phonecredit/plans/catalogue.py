@@ -124,6 +124,11 @@ def offers_csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
     return read_text_csv(spark, folder, OFFER_COLUMNS)
 
 
+def catalogue_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Since when and until when each model had each price, over all harvests."""
+    return ops.price_history(_offers(spark, base))
+
+
 # Expected-result SQL (DuckDB) for the offer and catalogue queries.
 OFFER_MODELS_CTE = r"""
 WITH m AS (
@@ -245,6 +250,24 @@ WHERE m.value IS NOT NULL AND m.seller IS NOT NULL AND p.mean IS NOT NULL AND p.
 GROUP BY m.seller
 """
 
+CATALOGUE_PRICE_HISTORY_SQL = OFFER_MODELS_CTE + r"""
+, h AS (
+  SELECT brand, model, CAST(regexp_extract(harvest_file, '^output_([0-9]+)', 1) AS BIGINT) AS harvested, avg(value) AS mean
+  FROM m WHERE regexp_full_match(harvest_file, 'output_[0-9]{1,10}\.csv') GROUP BY ALL
+), priced AS (
+  SELECT brand, model, harvested, CAST(trunc(mean) AS INTEGER) AS price FROM h
+  WHERE mean > -2147483649 AND mean < 2147483648
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY brand, model ORDER BY harvested)
+            - row_number() OVER (PARTITION BY brand, model, price ORDER BY harvested) AS run FROM priced
+), periods AS (
+  SELECT brand, model, price, min(harvested) AS start, count(*) AS harvests FROM numbered GROUP BY brand, model, price, run
+)
+SELECT brand, model, to_timestamp(start) AS valid_from,
+       to_timestamp(lead(start) OVER (PARTITION BY brand, model ORDER BY start)) AS valid_to, price, harvests
+FROM periods
+"""
+
 OFFERS_CSV_ROUND_TRIP_SQL = "SELECT title, price, seller, ram, memory FROM offers"
 
 

@@ -13,6 +13,7 @@ from phonecredit.constants import (DEFAULT_AUDIT_NOW, REASON_BLACKLIST, REASON_I
 from phonecredit.functions.timefmt import utc_date
 from phonecredit.operators import decisions as ops
 from phonecredit.operators.joins import broadcast_if_bounded
+from phonecredit.operators.offers_to_customers import affordable_alternatives as find_alternatives
 from phonecredit.session import work_dir
 from phonecredit.sources.appends import append_once, has_rows_stored
 from phonecredit.sources.jdbc import append_table
@@ -271,6 +272,22 @@ def income_bands_by_result(spark: SparkSession, base: str, width: int = 50_000)
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
+def affordable_alternatives(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """For each request rejected for income, the three dearest phones the customer could afford."""
+    return find_alternatives(decided(spark, base), read_table(spark, base, "smartphones"), k)
+
+
+def compare_credit_terms(spark: SparkSession, base: str, months: tuple[int, ...] = (6, 12, 18, 24),
+                         shares: tuple[float, ...] = (0.1, 0.2, 0.3)) -> DataFrame:
+    """How many requests, for what total price, each pair of credit terms would approve."""
+    return ops.outcomes_by_terms(decided(spark, base), months, shares)
+
+
+def raised_income_after_rejection(spark: SparkSession, base: str) -> DataFrame:
+    """Approvals that followed a rejection for income by declaring a higher one."""
+    return ops.raised_incomes(decided(spark, base))
+
+
 # Expected-result SQL (DuckDB) for the decision queries, over tables registered as
 # views under their own names. Tests compare each query with its statement.
 DECIDED_REQUESTS_CTE = r"""
@@ -489,3 +506,44 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS requests,
        (count(*) FILTER (WHERE known AND price IS NOT NULL))::DOUBLE / count(*) AS priced_share
 FROM joined WHERE error IS NULL GROUP BY 1
 """
+
+AFFORDABLE_ALTERNATIVES_SQL = DECIDED_REQUESTS_CTE + """
+, incomes AS (
+  SELECT DISTINCT income FROM decided WHERE reason = 'Клиент не имеет достаточный уровень дохода'
+), ranked AS (
+  SELECT i.income, s.*, row_number() OVER (PARTITION BY i.income ORDER BY smartphone_price DESC, smartphone_id) AS rank
+  FROM incomes i JOIN smartphones s
+    ON CAST(smartphone_price AS DOUBLE) / CAST(12 AS DOUBLE) < i.income * CAST(0.2 AS DOUBLE)
+  WHERE smartphone_brand IS NOT NULL AND smartphone_model IS NOT NULL AND smartphone_price IS NOT NULL
+)
+SELECT d.request_id, CAST(rank AS INTEGER) AS rank, r.smartphone_id, smartphone_brand, smartphone_model, smartphone_price
+FROM decided d JOIN ranked r ON d.income = r.income
+WHERE rank <= 3 AND reason = 'Клиент не имеет достаточный уровень дохода'
+"""
+
+COMPARE_CREDIT_TERMS_SQL = DECIDED_REQUESTS_CTE + """
+, terms AS (
+  SELECT months, CAST(share AS DOUBLE) AS share
+  FROM (VALUES (6), (12), (18), (24)) m(months), (VALUES (0.1), (0.2), (0.3)) s(share)
+), outcomes AS (
+  SELECT months, share, blacklisted, d.price, CAST(d.price AS DOUBLE) / CAST(months AS DOUBLE) < income * share AS fits
+  FROM terms LEFT JOIN decided d ON d.error IS NULL
+)
+SELECT months, share, count(*) FILTER (WHERE NOT blacklisted AND fits) AS approved,
+       count(*) FILTER (WHERE blacklisted) AS rejected_blacklist,
+       count(*) FILTER (WHERE NOT blacklisted AND NOT fits) AS rejected_income,
+       CAST(coalesce(sum(price) FILTER (WHERE NOT blacklisted AND fits), 0) AS BIGINT) AS approved_value
+FROM outcomes GROUP BY months, share
+"""
+
+RAISED_INCOME_AFTER_REJECTION_SQL = DECIDED_REQUESTS_CTE + """
+, series AS (
+  SELECT *, lag(request_id) OVER w AS rejected_request_id, lag(income) OVER w AS rejected_income,
+         lag(reason) OVER w AS last_reason, lag(received_at) OVER w AS last_at
+  FROM decided WHERE error IS NULL
+  WINDOW w AS (PARTITION BY ctn, smartphone_id ORDER BY received_at, request_id)
+)
+SELECT request_id, ctn, smartphone_id, income, rejected_request_id, rejected_income,
+       (epoch_us(received_at) - epoch_us(last_at)) / CAST(1000000 AS DOUBLE) AS waited_seconds
+FROM series WHERE result = 'Одобрение' AND last_reason = 'Клиент не имеет достаточный уровень дохода'
+"""

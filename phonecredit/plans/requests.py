@@ -13,6 +13,7 @@ from phonecredit.operators import decisions as ops
 from phonecredit.operators.components import linked_to_blacklist, phone_components
 from phonecredit.operators.fences import computed_once
 from phonecredit.operators.joins import broadcast_if_bounded, left_lookup
+from phonecredit.operators.latency import latency_by_day
 from phonecredit.operators.layout import spread_rows
 from phonecredit.operators.ranking import latest_at_or_before, running_max_before
 from phonecredit.plans.decisions import DECIDED_REQUESTS_CTE, decided, parsed_requests
@@ -42,6 +43,12 @@ def duplicate_request_deliveries(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def decision_latency_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Daily time from a request's receipt to its answer: median, 95th percentile,
+    worst, and the share left unanswered."""
+    return latency_by_day(_requests(spark, base), read_table(spark, base, "request_answers"))
+
+
 def audit_log_daily(spark: SparkSession, base: str) -> DataFrame:
     """Audit-log rows and distinct phones per day and result."""
     log = read_table(spark, base, "request_log")
@@ -237,3 +244,22 @@ SELECT CAST(floor(age_days / 30) * 30 AS INTEGER) AS age_band_days, count(*) AS
        count(DISTINCT ctn) AS phones
 FROM aged GROUP BY 1
 """
+
+DECISION_LATENCY_BY_DAY_SQL = """
+WITH r AS (
+  SELECT request_id, any_value(received_at) AS received_at FROM purchase_requests GROUP BY request_id
+), answered AS (
+  SELECT r.request_id, r.received_at, min(responded_at) AS answered_at
+  FROM r LEFT JOIN request_answers a ON r.request_id = a.request_id AND a.responded_at >= r.received_at
+  GROUP BY r.request_id, r.received_at
+), late AS (
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         (epoch_us(answered_at) - epoch_us(received_at)) / CAST(1000000 AS DOUBLE) AS seconds FROM answered
+), lists AS (
+  SELECT day, count(*) AS requests, count(seconds) AS n,
+         list_sort(list(seconds) FILTER (WHERE seconds IS NOT NULL)) AS sorted FROM late GROUP BY day
+)
+SELECT day, requests, (requests - n) / CAST(requests AS DOUBLE) AS unanswered_share,
+       sorted[(n + 1) // 2] AS p50_seconds, sorted[(19 * n + 19) // 20] AS p95_seconds, sorted[n] AS max_seconds
+FROM lists
+"""

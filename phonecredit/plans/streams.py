@@ -46,6 +46,17 @@ def ingest_blacklist_stream(spark: SparkSession, base: str) -> DataFrame:
     return bl_stream.read_ingested(spark, f"{out}/blacklist")
 
 
+def alert_listed_after_approval(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whom the topic lists after the audit log shows them approved, as a stream."""
+    stream_spark = _stream_session(spark)
+    out = work_dir(spark, "listing_alerts")
+    bl_stream.start_listing_alerts(read_table_stream(stream_spark, base, "blacklist_messages"),
+                                   read_table(stream_spark, base, "request_log"), f"{out}/alerts",
+                                   f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/alerts").select(
+        "partition", "offset", "phone", "datetime", "approvals", "last_approved_at")
+
+
 def stream_blacklist_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Running hourly counts of topic messages, valid messages and phones."""
     stream_spark = _stream_session(spark)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonecredit.operators import blacklist as ops
+from phonecredit.operators.approvals import approval_marks, approved_before
 from phonecredit.sources.appends import append_once
 
 
@@ -49,6 +50,28 @@ def start_ingest(messages: DataFrame, table_path: str, error_path: str, checkpoi
     return writer.start()
 
 
+def start_listing_alerts(messages: DataFrame, request_log: DataFrame, alert_path: str, checkpoint: str,
+                         available_now: bool = True):
+    """Alert on customers who had been approved before they were listed.
+
+    For every valid message whose phone has approvals in the audit log at or
+    before its datetime, one row goes to ``alert_path``: partition, offset,
+    phone, datetime, approvals and last_approved_at. The log is prepared once,
+    when the stream starts. A message's alert depends on nothing but itself and
+    the log, so late messages and other batches give the same alerts; each batch
+    is added once, also when it is retried.
+    """
+    marks = approval_marks(request_log)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        listed = ops.decode_messages(batch).where(F.col("error").isNull()).select("partition", "offset", "phone", "datetime")
+        append_once(approved_before(listed, marks), alert_path, batch_part(batch, batch_id))
+
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def read_ingested(spark, table_path: str) -> DataFrame:
     """The blacklist rows an ingest stream has written."""
     return spark.read.parquet(table_path).select(*ops.BLACKLIST_COLUMNS)

@@ -11,7 +11,7 @@ import duckdb
 
 PROJECT_TABLES = ["shop_pages", "offers", "blacklist_dumps", "blacklist_exports",
                   "blacklist_messages", "blacklist", "smartphones", "purchase_requests",
-                  "request_log"]
+                  "request_answers", "request_log"]
 
 
 def data_dir(scale: str) -> str:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from phonecredit.operators import catalogue as ops
+from phonecredit.operators.catalogue import price_history
 from phonecredit.sources.csv_io import read_text_csv, write_csv
 
 OFFERS = [("Acme One 5G", "100"), ("Acme One 5G", "101"), ("acme One 5G", "300"),
@@ -72,3 +73,24 @@ def test_csv_round_trip_keeps_awkward_titles(spark, scratch):
 def test_shares_sum_to_one(spark):
     shares = ops.offers_per_brand(_offers(spark)).agg(F.sum("share")).first()[0]
     assert abs(shares - 1.0) < 1e-12
+
+
+def test_csv_keeps_null_and_empty_text_apart(spark, scratch):
+    names = ["title", "price", "seller", "ram", "memory"]
+    rows = [(None,) * 5, ("",) * 5, ("\\N", "\\\\N", "N", "\\", "\\N "), (None, "", None, " ", '""'), ("a", None, "", "\n", ",")]
+    write_csv(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)), f"{scratch}/rows")
+    assert sorted(map(tuple, read_text_csv(spark, f"{scratch}/rows", names).collect()), key=str) == sorted(rows, key=str)
+    with open(f"{scratch}/other.csv", "w", encoding="utf-8") as f:
+        f.write('title,price,seller,ram,memory\na,,"",b,\n')
+    assert tuple(read_text_csv(spark, f"{scratch}/other.csv", names).first()) == ("a", None, "", "b", None)
+
+
+def test_price_history_runs_and_gaps(spark):
+    # Offers made up for the test: files by their time, one of them no harvest.
+    offers = [("output_10.csv", "A x", "5"), ("output_20.csv", "A x", "5.9"), ("output_30.csv", "A x", "N/A"),
+              ("output_40.csv", "A x", "7"), ("output_50.csv", "A x", "5"), ("output_050.csv", "A x", "5"),
+              ("output_60.csv.bak", "A x", "9"), ("output_10.csv", None, "3"), ("output_70.csv", None, "3")]
+    got = price_history(spark.createDataFrame(offers, "harvest_file string, title string, price string"))
+    rows = got.selectExpr("brand", "unix_seconds(valid_from)", "unix_seconds(valid_to)", "price", "harvests").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        ("A", 10, 40, 5, 2), ("A", 40, 50, 7, 1), ("A", 50, None, 5, 1), (None, 10, None, 3, 2)], key=str)
