@@ -14,12 +14,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the least id that can be reached. Edges with a null end
     are ignored; repeated edges, loops and either direction are fine.
 
-    Every node starts with the least id next to it. In each round it takes the
-    least label among its neighbours and then the label of that label, so long
-    chains settle in a number of rounds that grows with the logarithm of their
-    length. Rounds end when no label changes. Labels are stored twice a round:
-    joins then shuffle both sides on the join key itself, and Spark can split
-    the rows of a busy node or of the largest component.
+    A node's label is the id of some node it can reach, at first the least one
+    next to it. In each round every node takes the least label among its
+    neighbours and passes it on to the node its own label names, and then takes
+    the label of the node its label names. So whole groups join at once, and
+    even badly numbered chains settle in a number of rounds that grows with the
+    logarithm of their length. Rounds end when no label changes. What is joined
+    is stored first: joins then shuffle both sides on the join key itself, and
+    Spark can split the rows of a busy node or of the largest component.
     """
     known = edges.toDF("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
     pairs = stored(known.union(known.select("b", "a")).distinct(), "edges")
@@ -27,9 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         near = (pairs.join(labels.withColumnRenamed("id", "b"), "b")
                 .groupBy(F.col("a").alias("id")).agg(F.min("label").alias("near")))
-        stepped = stored(labels.join(near, "id").select("id", F.col("label").alias("old"),
-                                                        F.least("label", "near").alias("label")), "labels")
-        beyond = stepped.select(F.col("id").alias("label"), F.col("label").alias("beyond"))
+        stepped = stored(labels.join(near, "id").select("id", F.col("label").alias("old"), "near",
+                                                        F.least("label", "near").alias("label")), "stepped-labels")
+        passed_on = stepped.groupBy(F.col("old").alias("id")).agg(F.min("near").alias("label"))
+        beyond = stored(stepped.select("id", "label").union(passed_on).groupBy(F.col("id").alias("label"))
+                        .agg(F.min("label").alias("beyond")), "next-labels")
         labels = stored(stepped.join(beyond, "label").select("id", "old", F.least("label", "beyond").alias("label")),
                         "labels")
         if labels.where("label < old").isEmpty():
