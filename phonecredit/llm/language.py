@@ -28,7 +28,8 @@ from phonecredit.operators.storage import stored
 FEATURE_BITS = 16
 UNKNOWN = "und"
 _BLOCK = 64  # words handled in step with those of other texts
-_SPAN = 40  # words of a training text that one sequence takes
+_SPAN = 40  # words in each piece of a training text
+_STEP_PIECES = 1000  # pieces that one step of the fit takes
 
 
 def _slot(values: np.ndarray, kind: int) -> np.ndarray:
@@ -130,9 +131,8 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
     return _normal(forward[real], 1)
 
 
-def training_spans(docs: DataFrame, most_texts: int, text: str = "text", lang: str = "lang") -> list[tuple[str, str]]:
-    """At most ``most_texts`` labelled texts, each cut to one span of words, as
-    (lower-case span, language).
+def training_texts(docs: DataFrame, most_texts: int, text: str = "text", lang: str = "lang") -> list[tuple[str, str]]:
+    """At most ``most_texts`` labelled texts, whole, as (lower-case text, language).
 
     Copies of a text with the same language count once. Every language gets the
     same number of texts; what one with fewer texts leaves goes to the others.
@@ -143,31 +143,27 @@ def training_spans(docs: DataFrame, most_texts: int, text: str = "text", lang: s
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("place"))
     schema = "lang string, text string, place long"
 
-    def cut(batches):
-        """Spans of the first ``most_texts`` places of each language in this task."""
-        spans: dict[str, dict[int, str]] = {}
+    def choose(batches):
+        """Texts of the first ``most_texts`` places of each language in this task."""
+        texts: dict[str, dict[int, str]] = {}
         last: dict[str, int] = {}
         for batch in batches:
             for name, one, place in zip(*(batch.column(c).to_pylist() for c in ("lang", "text", "place"))):
-                found = spans.setdefault(name, {})
-                if place in found or place > last.get(name, place):
+                found = texts.setdefault(name, {})
+                if place in found or place > last.get(name, place) or one.isspace() or not one:
                     continue
-                words = one.lower().split()
-                if not words:
-                    continue
-                at = place % max(1, len(words) - _SPAN)
-                found[place] = " ".join(words[at:at + _SPAN])
+                found[place] = one
                 if len(found) >= 2 * most_texts:
                     first = sorted(found)[:most_texts]
-                    spans[name], last[name] = {p: found[p] for p in first}, first[-1]
-        for name, found in spans.items():
+                    texts[name], last[name] = {p: found[p] for p in first}, first[-1]
+        for name, found in texts.items():
             first = sorted(found)[:most_texts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name] * len(first), pa.string()), pa.array([found[p] for p in first], pa.string()),
                  pa.array(first, pa.int64())], ["lang", "text", "place"])
 
-    found = stored(chosen.mapInArrow(cut, schema).dropDuplicates(["lang", "place"])
-                   .withColumn("part", F.shiftright("place", 52)), "training-spans")
+    found = stored(chosen.mapInArrow(choose, schema).dropDuplicates(["lang", "place"])
+                   .withColumn("part", F.shiftright("place", 52)), "training-texts")
     # Only the first parts of each language's hash range are put in order: those
     # with fewer than ``most_texts`` texts before them.
     earlier = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -177,47 +173,58 @@ def training_spans(docs: DataFrame, most_texts: int, text: str = "text", lang: s
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     rows = (found.join(stored(first, "training-parts"), ["lang", "part"]).withColumn("turn", turn)
             .orderBy("turn", "place", "lang").limit(most_texts).collect())
-    return [(r.text, r.lang) for r in sorted(rows, key=lambda r: (r.place, r.text, r.lang))]
+    return [(r.text.lower(), r.lang) for r in sorted(rows, key=lambda r: (r.place, r.text, r.lang))]
 
 
-def fit(spans: list[tuple[str, str]], rounds: int = 60, seed: int = 1) -> LanguageModel:
+def fit(texts: list[tuple[str, str]], passes: int = 2, least_steps: int = 60, seed: int = 1) -> LanguageModel:
     """Fit a model by gradient steps on the likelihood of the words' languages.
 
-    Texts carry one label each, so sequences of several spans are put together
-    at random; they teach the transitions that languages do change.
+    Every word of every text is used ``passes`` times, or more often if that
+    would give too few steps. Texts carry one label each, so they are cut into
+    pieces, and sequences of several pieces are put together at random; they
+    teach the transitions that languages do change.
     """
-    languages = sorted({lang for _, lang in spans})
+    languages = sorted({lang for _, lang in texts})
+    pieces = [(" ".join(words[at:at + _SPAN]), languages.index(lang))
+              for words, lang in ((text.split(), lang) for text, lang in texts) for at in range(0, len(words), _SPAN)]
     k = len(languages)
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(spans))
-    words = find_words(pa.array([spans[i][0] for i in order], pa.string()))
-    truth = np.repeat([languages.index(spans[i][1]) for i in order], words.counts()).astype(int)
-    ends = np.flatnonzero(rng.random(len(spans)) < 0.4) + 1  # where sequences end
+    model = LanguageModel(languages, np.zeros((1 << FEATURE_BITS, k), np.float32), np.zeros((k, k)))
+    seen = np.full_like(model.weights, 1e-6), np.full((k, k), 1e-6)
+    steps = -(-len(pieces) // _STEP_PIECES)
+    for _ in range(max(passes, -(-least_steps // steps))):
+        for chosen in np.array_split(rng.permutation(len(pieces)), steps):
+            _step(model, [pieces[i] for i in chosen], seen, rng)
+    return model
+
+
+def _step(model: LanguageModel, pieces: list[tuple[str, int]], seen: tuple[np.ndarray, np.ndarray],
+          rng: np.random.Generator) -> None:
+    """One gradient step on some pieces; ``seen`` sums the squared slopes so far."""
+    k = len(model.languages)
+    words = find_words(pa.array([text for text, _ in pieces], pa.string()))
+    truth = np.repeat([lang for _, lang in pieces], words.counts()).astype(int)
+    ends = np.flatnonzero(rng.random(len(pieces)) < 0.4) + 1  # where sequences end
     first = np.unique(np.concatenate([[0], words.first[ends], words.first[-1:]]))
-    owner = np.repeat(np.arange(len(words.starts)), words.ends - words.starts)
-    inside = np.repeat(words.starts - np.cumsum(words.ends - words.starts) + (words.ends - words.starts),
-                       words.ends - words.starts) + np.arange(len(owner))
-    slots = np.concatenate([*(s[inside] for s in byte_features(words)), *word_features(words)])
-    owners = np.concatenate([owner] * 3 + [np.arange(len(words.starts))] * 4)
-    weights, transitions = np.zeros((1 << FEATURE_BITS, k), np.float32), np.zeros((k, k))
-    seen, seen_changes = np.full_like(weights, 1e-6), np.full((k, k), 1e-6)
+    found = marginals(evidence(words, model.weights), first, model.transitions)
+    error = np.eye(k)[truth] - found
+    sizes = words.ends - words.starts
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.repeat(words.starts - np.cumsum(sizes) + sizes, sizes) + np.arange(len(owner))
+    slope = -0.01 * model.weights
+    for slots, owners in [*((s[inside], owner) for s in byte_features(words)),
+                          *((s, slice(None)) for s in word_features(words))]:
+        slope += np.stack([np.bincount(slots, error[owners, j], len(slope)) for j in range(k)], 1)
+    # Expected changes between neighbours, from the words' probabilities.
     inner = np.ones(len(truth), bool)
     inner[first[:-1]] = False
     inner = np.flatnonzero(inner)
-    for _ in range(rounds):
-        scores = evidence(words, weights)
-        found = marginals(scores, first, transitions)
-        error = np.eye(k)[truth] - found
-        slope = np.stack([np.bincount(slots, error[owners, j], len(weights)) for j in range(k)], 1) - 0.01 * weights
-        # Expected changes between neighbours, from the words' probabilities.
-        pairs = found[inner - 1, :, None] * np.exp(transitions) * found[inner, None]
-        changes = -_normal(pairs, (1, 2)).sum(0) if len(inner) else np.zeros((k, k))
-        np.add.at(changes, (truth[inner - 1], truth[inner]), 1)
-        seen += slope ** 2
-        seen_changes += changes ** 2
-        weights += (0.1 * slope / np.sqrt(seen)).astype(np.float32)
-        transitions = transitions + 0.1 * changes / np.sqrt(seen_changes)
-    return LanguageModel(languages, weights, transitions)
+    pairs = found[inner - 1, :, None] * np.exp(model.transitions) * found[inner, None]
+    changes = -_normal(pairs, (1, 2)).sum(0) if len(inner) else np.zeros((k, k))
+    np.add.at(changes, (truth[inner - 1], truth[inner]), 1)
+    for weights, change, total in ((model.weights, slope, seen[0]), (model.transitions, changes, seen[1])):
+        total += change ** 2
+        weights += (0.1 * change / np.sqrt(total)).astype(weights.dtype)
 
 
 def label_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text",
@@ -264,7 +271,7 @@ def predict_languages(docs: DataFrame, most_texts: int = 2000, doc_id: str = "do
     """
     held_out = F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
     marked = docs.select(F.col(doc_id), F.col(text), F.col(lang), held_out.alias("held_out"))
-    spans = training_spans(marked.where("NOT held_out"), most_texts, text, lang)
-    if not spans:
+    texts = training_texts(marked.where("NOT held_out"), most_texts, text, lang)
+    if not texts:
         return marked.select(doc_id, "held_out", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return label_languages(marked, fit(spans), doc_id, text, keep=("held_out",))
+    return label_languages(marked, fit(texts), doc_id, text, keep=("held_out",))

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from phonecredit.llm.language import fit, label_languages, marginals, predict_languages, training_spans
+from phonecredit.llm.language import fit, label_languages, marginals, predict_languages, training_texts
 
 
 def test_marginals_equal_enumeration():
@@ -50,8 +50,8 @@ def test_code_switching_and_odd_rows(spark):
     # Made-up languages that share no letters but the last of each word.
     rng = np.random.default_rng(4)
     say = {"xa": lambda: "".join(rng.choice(list("abcd"), 4)) + "z", "xb": lambda: "".join(rng.choice(list("efgh"), 4)) + "z"}
-    spans = [(" ".join(say[lang]() for _ in range(20)), lang) for lang in ("xa", "xb") * 60]
-    model = fit(spans)
+    texts = [(" ".join(say[lang]() for _ in range(20)), lang) for lang in ("xa", "xb") * 60]
+    model = fit(texts)
     mixed = " ".join([say["xa"]() for _ in range(60)] + [say["xb"]() for _ in range(40)])
     docs = spark.createDataFrame([(1, mixed, 0), (2, None, 0), (3, "12 !?", 0), (4, "", 0), (None, say["xb"]().upper(), 0)],
                                  "doc_id long, text string, _text int").drop("_text")
@@ -61,13 +61,20 @@ def test_code_switching_and_odd_rows(spark):
     assert predict_languages(docs.limit(0).selectExpr("*", "'x' lang")).count() == 0
 
 
+def test_training_texts_are_whole(spark):
+    # A made-up text of many words, of which every one must reach the fit.
+    long = " ".join(f"W{i}" for i in range(5000))
+    docs = spark.createDataFrame([(long, "xa"), ("b", "xb")], "text string, lang string")
+    assert set(training_texts(docs, 10)) == {(long.lower(), "xa"), ("b", "xb")}
+
+
 def test_every_language_is_in_the_sample(spark):
     # Made-up texts: one is repeated often, and one language is rare.
     rows = [(f"common {i}", "xa") for i in range(300)] + [(f"copied {i % 3}", "xa") for i in range(900)]
     rows += [(f"rare {i}", "xb") for i in range(4)] + [("common 1", "xc"), (" ", "xd"), (None, "xa"), ("none", None)]
     docs = spark.createDataFrame(rows, "text string, lang string").repartition(5)
-    spans = training_spans(docs, 20)
-    assert len(spans) == len(set(spans)) == 20 and set(spans) <= set(rows)
-    assert Counter(lang for _, lang in spans) == {"xa": 15, "xb": 4, "xc": 1}
-    assert spans == training_spans(docs.repartition(2), 20)
-    assert len(training_spans(docs, 2000)) == 308
+    texts = training_texts(docs, 20)
+    assert len(texts) == len(set(texts)) == 20 and set(texts) <= set(rows)
+    assert Counter(lang for _, lang in texts) == {"xa": 15, "xb": 4, "xc": 1}
+    assert texts == training_texts(docs.repartition(2), 20)
+    assert len(training_texts(docs, 2000)) == 308

@@ -1,13 +1,15 @@
+import math
 import random
 import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from phonecredit.llm.line_dedup import remove_line_runs, repeated_line_runs
 from phonecredit.llm.mixing import mix_sources, source_targets
-from phonecredit.llm.quality import quality_rules
+from phonecredit.llm.quality import PRIOR, SLOTS, quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -63,6 +65,31 @@ def statistics(text):
             len(lines) - len(set(lines)), len(again), len(words) < 50 or 100 * len(again) > 50 * len(words))
 
 
+def slots_of(words):
+    """Hash slots of single words and of pairs, as Spark's xxhash64 gives them."""
+    signed = lambda n: n - 2**64 if n >= 2**63 else n
+    one = lambda word, seed: xxhash.xxh64_intdigest(word.encode(), seed)
+    return ([signed(one(w, 42)) % SLOTS for w in words]
+            + [signed(one(b, one(a, 42))) % SLOTS for a, b in zip(words, words[1:])])
+
+
+def test_quality_score_equals_plain_version(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choice(["be", "not", "to", "ß", "verylongword" * 3 + str(rng.randrange(9))])
+                      for _ in range(rng.randrange(0, 90))) for _ in range(40)]
+    slots = [slots_of(t.split()) for t in texts]
+    good, every = Counter(s for found in slots[:15] for s in found), Counter(s for found in slots for s in found)
+    share = lambda s: (every[s] + 1) / (every.total() + SLOTS)
+    log_ratio = lambda s: math.log((good[s] + PRIOR * share(s)) / (good.total() + PRIOR) / share(s))
+    want = [sum(map(log_ratio, found)) / max(1, len(found)) for found in slots]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    middle = sorted(want)[20]
+    got = quality_rules(docs, spark.range(15).toDF("doc_id"), threshold=middle - 1e-9).collect()
+    for r in got:
+        assert r.score == pytest.approx(want[r.doc_id], abs=1e-9)
+        assert r.kept == (not r.base_failed and want[r.doc_id] >= middle - 1e-9)
+
+
 def test_quality_statistics_and_verdict(spark):
     rng = random.Random(6)
     syllables = ["ka", "to", "mi", "ré", "su"]
