@@ -21,9 +21,8 @@ from phonecredit.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    verdicts = quality_rules(docs, trusted_documents(spark, base_dir))
-    return docs.join(verdicts.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that the quality rules reject, with or without an id."""
+    return quality_rules(docs, trusted_documents(spark, base_dir), carry=True).where("kept").select("row.*")
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -46,13 +45,14 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
     Documents without an id are numbered, so that each is taken on its own.
     """
-    unnamed = stored(docs.where("doc_id IS NULL").withColumn("_number", F.monotonically_increasing_id()), "unnamed")
-    named = docs.where("doc_id IS NOT NULL").withColumn("_number", F.lit(None).cast("long"))
-    keyed = named.union(unnamed).withColumn("_key", F.struct("doc_id", "_number"))
-    copies = (mix_sources(keyed, doc_id="_key").where("copies > 0")
-              .groupBy("_key").agg(F.max("copies").cast("int").alias("_copies")))
-    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(docs.columns))
+    row = F.struct(*docs.columns).alias("row")
+    unnamed = stored(docs.where("doc_id IS NULL").select(F.monotonically_increasing_id().alias("number"), row), "unnamed")
+    named = docs.where("doc_id IS NOT NULL").select(F.lit(None).cast("long").alias("number"), row)
+    keyed = named.union(unnamed).select(F.struct("row.doc_id", "number").alias("key"), "row")
+    copies = (mix_sources(keyed.select("key", "row.source", "row.text"), doc_id="key").where("copies > 0")
+              .groupBy("key").agg(F.max("copies").cast("int").alias("copies")))
+    return (keyed.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("row.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
