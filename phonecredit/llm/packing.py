@@ -15,20 +15,21 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from phonecredit.llm.word_bpe import WordEncoder
 from phonecredit.llm.words import slices
 from phonecredit.operators.storage import stored
 
 # Bytes of text encoded at once; distinct words are encoded once in each.
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 4 << 20
 
 
 @dataclass
@@ -139,12 +140,13 @@ def token_pieces(docs: DataFrame, definition: str, size: int, end_id: int, doc_i
     """Tokens of every whole text, in pieces of at most ``size``, stored.
 
     ``part`` names the task that wrote a piece and ``turn`` is its rank there
-    among pieces of equal length.
+    among pieces of equal length. ``ids`` are packed 32-bit integers, which are
+    lighter to write and read than a list.
     """
     docs = docs.select(F.col(doc_id), F.col(text).alias("_text"))
     schema = StructType([docs.schema[0], *(StructField(n, LongType()) for n in ("doc_tokens", "start", "length")),
                          StructField("part", IntegerType()), StructField("turn", LongType()),
-                         StructField("tokens", ArrayType(IntegerType()))])
+                         StructField("ids", BinaryType())])
 
     def encode(batches):
         encoder, part = WordEncoder(definition), TaskContext.get().partitionId()
@@ -161,11 +163,11 @@ def token_pieces(docs: DataFrame, definition: str, size: int, end_id: int, doc_i
                 turn = np.empty(len(order), np.int64)
                 turn[order] = seen[length[order]] + np.arange(len(order)) - firsts
                 seen += np.bincount(length, minlength=size + 1)
-                tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
-                                                  pa.array(ids))
+                ends = pa.array(4 * np.concatenate([[0], np.cumsum(length)]), pa.int32())
+                packed = pa.Array.from_buffers(pa.binary(), len(length), [None, ends.buffers()[1], pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0).take(pa.array(owner)), pa.array(totals[owner]), pa.array(start), pa.array(length),
-                     pa.array(np.full(len(owner), part, np.int32)), pa.array(turn), tokens], schema.names)
+                     pa.array(np.full(len(owner), part, np.int32)), pa.array(turn), packed], schema.names)
 
     return stored(docs.mapInArrow(encode, schema), "token-pieces")
 
@@ -176,7 +178,8 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 4096, end_id: i
 
     Result, one row per piece of a document: the id, start (the document's
     tokens before the piece), length, doc_tokens, sequence_id, offset (the
-    sequence's tokens before the piece) and tokens. Documents over ``size`` are
+    sequence's tokens before the piece), ids_crc32 (checksum of its tokens as
+    little-endian 32-bit integers) and tokens. Documents over ``size`` are
     cut. Sequences have at most ``most_padding`` of padding; those that would
     have more are joined and cut anew, and the last tokens fill sequences whose
     lengths are powers of two, which need no padding. A null text counts as
@@ -191,22 +194,27 @@ def pack_documents(docs: DataFrame, definition: str, size: int = 4096, end_id: i
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     ranked = pieces.join(before, ["part", "length"]).select(
-        doc_id, "doc_tokens", "start", "length", (F.col("turn") + F.col("before")).alias("rank"), "tokens")
+        doc_id, "doc_tokens", "start", "length", (F.col("turn") + F.col("before")).alias("rank"), "ids")
     schema = StructType([pieces.schema[doc_id], *(StructField(n, LongType()) for n in (
-        "start", "length", "doc_tokens", "sequence_id", "offset")), pieces.schema["tokens"]])
+        "start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32")),
+                         StructField("tokens", ArrayType(IntegerType()))])
 
     def place(batches):
         for batch in batches:
-            start, length, rank = (batch.column(n).to_numpy() for n in ("start", "length", "rank"))
-            row, skip, taken, sequence, offset = plan.places(length, rank)
-            tokens = batch.column("tokens")
-            begin = tokens.offsets.to_numpy()[row] + skip
-            ends = np.concatenate([[0], np.cumsum(taken)])
-            ids = tokens.values.to_numpy()[np.repeat(begin - ends[:-1], taken) + np.arange(ends[-1])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(start[row] + skip), pa.array(taken),
-                 batch.column("doc_tokens").take(pa.array(row)), pa.array(sequence), pa.array(offset),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], schema.names)
+            for rows in slices(batch, "ids", _TEXT_BYTES):
+                start, length, rank = (rows.column(n).to_numpy() for n in ("start", "length", "rank"))
+                row, skip, taken, sequence, offset = plan.places(length, rank)
+                packed = rows.column("ids")
+                ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
+                begin = (np.cumsum(length) - length)[row] + skip
+                ends = np.concatenate([[0], np.cumsum(taken)])
+                ids = ids[np.repeat(begin - ends[:-1], taken) + np.arange(ends[-1])]
+                sums = [crc32(ids[a:b]) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(row)), pa.array(start[row] + skip), pa.array(taken),
+                     rows.column("doc_tokens").take(pa.array(row)), pa.array(sequence), pa.array(offset),
+                     pa.array(sums, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view("<i4")))],
+                    schema.names)
 
     return ranked.mapInArrow(place, schema)
 

@@ -103,5 +103,5 @@ def embedding_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4,096 tokens."""
     definition = tokenizer_definition(name="word_bpe_49k.json")
-    return with_ids_crc32(pack_documents(read_table(spark, base_dir, "documents"), definition)).select(
+    return pack_documents(read_table(spark, base_dir, "documents"), definition).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

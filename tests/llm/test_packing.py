@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,7 @@ def test_documents_come_back_whole(spark, definition):
     tokenizer = Tokenizer.from_str(definition)
     want = Counter(len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts)
     rows = pieces.collect()
+    assert all(r.ids_crc32 == crc32(np.array(r.tokens, "<u4")) for r in rows)
     assert sum(r.length for r in rows) == sum(k * n for k, n in want.items())
     alone = [i for i in range(62) if i > 2]
     for i in alone:
