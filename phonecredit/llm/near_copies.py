@@ -12,7 +12,8 @@ table of fixed size. Shingles in one slot share a count, which can only make
 the order less apt, never the join wrong.
 
 Candidates pass a length filter, a positional filter (how much the sets can
-still share after the common element) and a suffix filter (how much they can
+still share after the common element), a bound from small maps of both sets and
+a suffix filter (how much they can
 share given the sizes of their parts) before their sets are compared, once per
 pair. Texts with equal sets are one node from the start.
 """
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from phonecredit.llm.words import find_words, mix, run_codes, slices
 from phonecredit.operators.graph import connected_components
@@ -37,7 +38,10 @@ from phonecredit.operators.storage import stored
 _SLOT_BITS = 20
 _BLOCKS = 64
 # Rows of a shingle that the others are compared with first.
-_HUBS = 32
+_HUBS = 16
+# Bits of a set's parity map. Bounds from it are close for sets of up to about as
+# many shingles, and hold for all.
+_MAP_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -101,6 +105,23 @@ def _can_link(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * most >= percent * (size_a + size_b)))
 
 
+def parity_map(found: np.ndarray) -> bytes:
+    """For each slot of a small table, whether a set has an odd number of elements there."""
+    return np.packbits(np.bincount((found & np.uint64(_MAP_BITS - 1)).astype(np.int64), minlength=_MAP_BITS) & 1).tobytes()
+
+
+def _maps_allow(one: str, two: str, percent: int) -> Column:
+    """Whether two sets can link by their parity maps.
+
+    Every bit in which the maps differ needs an element that only one set has,
+    so sets of sizes m and n share at most (m + n - differing bits) / 2.
+    """
+    differing = sum((F.bit_count(F.get(f"{one}.map", F.lit(i)).bitwiseXOR(F.get(f"{two}.map", F.lit(i))))
+                     for i in range(_MAP_BITS // 64)), F.lit(0))
+    total = F.col(f"{one}.size") + F.col(f"{two}.size")
+    return (100 + percent) * (total - differing) >= 2 * percent * total
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets share at least ``percent`` % of their union."""
     need = percent * (len(a) + len(b))
@@ -167,11 +188,12 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     counts = shingle_counts(docs, size)
     id_field = docs.schema[0]
+    names = ["id", "size", "key", "at", "digest", "map"]
 
     def prefixes(batches):
         for batch in batches:
             for part in slices(batch):
-                keys, sizes, digests, lengths = [], [], [], []
+                keys, sizes, digests, maps, lengths = [], [], [], [], []
                 for found in shingle_sets(part.column("text"), size):
                     n = len(found)
                     order = np.lexsort((found, counts[(found >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)]))
@@ -179,21 +201,22 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
                     sizes.append(n)
                     lengths.append(len(keys[-1]))
                     digests.append(blake2b(found.tobytes(), digest_size=16).digest())
+                    maps.append(np.frombuffer(parity_map(found), np.int64))
                 owners = np.repeat(np.arange(len(part)), lengths)
                 at = np.arange(len(owners)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
                 n, nulls = len(part), len(owners)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(sizes, pa.int32()), pa.nulls(n, pa.int64()),
-                     pa.nulls(n, pa.int32()), pa.array(digests, pa.binary())],
-                    ["id", "size", "key", "at", "digest"])
+                     pa.nulls(n, pa.int32()), pa.array(digests, pa.binary()), pa.array(maps, pa.list_(pa.int64()))],
+                    names)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(owners)), pa.array(np.array(sizes, np.int32)[owners]),
                      pa.array(np.concatenate(keys).view(np.int64)), pa.array(at.astype(np.int32)),
-                     pa.nulls(nulls, pa.binary())],
-                    ["id", "size", "key", "at", "digest"])
+                     pa.nulls(nulls, pa.binary()), pa.nulls(nulls, pa.list_(pa.int64()))], names)
 
     schema = StructType([id_field, StructField("size", IntegerType()), StructField("key", LongType()),
-                         StructField("at", IntegerType()), StructField("digest", BinaryType())])
+                         StructField("at", IntegerType()), StructField("digest", BinaryType()),
+                         StructField("map", ArrayType(LongType()))])
     found = stored(docs.mapInArrow(prefixes, schema), "prefixes")
     texts = found.where("digest IS NOT NULL").select("id", "size", "digest")
     same = stored(texts.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count("id").alias("n"))
@@ -235,20 +258,23 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
     mixed = stored(entries.repartitionByRange("key", "size", "id").sortWithinPartitions("key", "size", "id")
                    .mapInArrow(shared_only, schema), "shared")
     shared = mixed.where("key IS NOT NULL")
-    one = F.struct("id", "size", "at").alias("one")
     pairs = stored(mixed.where("key IS NULL").select(F.least("id", "partner").alias("a"),
                                                      F.greatest("id", "partner").alias("b")).distinct(), "first-pairs")
     links = _verified(pairs, docs, size, percent)
     groups = connected_components(links)
 
     # Then compare the pairs that those links have not joined yet.
-    placed = shared.join(groups, "id", "left").select("key", one, F.coalesce("component", "id").alias("group"))
+    placed = shared.join(groups, "id", "left").select("key", "id", "size", "at", F.coalesce("component", "id").alias("group"))
     split = stored(placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                    .where("low < high").select("key"), "split-shingles")
-    left = stored(placed.join(split, "key"), "split-entries")
+    open_entries = stored(placed.join(split, "key"), "split-entries")
+    maps = stored(found.where("map IS NOT NULL").select("id", "map").join(open_entries.select("id").distinct(), "id")
+                  .dropDuplicates(["id"]), "parity-maps")
+    left = stored(open_entries.join(maps, "id").select("key", F.struct("id", "size", "at", "map").alias("one"), "group"),
+                  "mapped-entries")
     right = left.select("key", F.col("one").alias("two"), F.col("group").alias("group_two"))
     rest = stored(left.join(right, "key").where("one.id < two.id AND group <> group_two")
-                  .where(_can_link("one", "two", percent))
+                  .where(_can_link("one", "two", percent) & _maps_allow("one", "two", percent))
                   .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "other-pairs")
     if not rest.isEmpty():

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from phonecredit.llm import near_copies as near_copies_module
 from phonecredit.llm.near_copies import linked, near_copies
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -65,6 +66,38 @@ def test_large_family_of_borderline_copies(spark):
     assert sorted(map(tuple, near_copies(docs).collect())) == brute_force(rows)
 
 
+def family(size):
+    """Invented copies of one text, many of them just below the threshold to each other."""
+    rng = random.Random(size)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(size):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice([3, 4, 5])):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    return rows
+
+
+def test_compared_pairs_grow_with_the_texts(spark, monkeypatch):
+    compared = {}
+    real = near_copies_module.stored
+
+    def counted(df, name):
+        out = real(df, name)
+        if name in ("first-pairs", "other-pairs"):
+            compared[name] = compared.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(near_copies_module, "stored", counted)
+    found = []
+    for size in (200, 800):
+        compared.clear()
+        near_copies(spark.createDataFrame(family(size), "doc_id long, text string").repartition(3)).count()
+        found.append(sum(compared.values()))
+    assert found[1] < 8 * found[0], found
+
+
 def test_exact_threshold():
     a = np.arange(90, dtype=np.uint64)
     assert linked(a, np.arange(10, 100, dtype=np.uint64), 80)  # 80 of 100
