@@ -32,12 +32,8 @@ def words_of(text: Column) -> Column:
     return F.when(bare != "", F.split(bare, SPACE_RUN)).otherwise(F.array().cast("array<string>"))
 
 
-def word_slots(words: Column) -> Column:
-    """Hash slots of all words and of the pairs of neighbouring ones; ``words``
-    must be a stored column, as it is read once per pair."""
-    pairs = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.concat(F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(SLOTS))),
-                    F.transform(pairs, lambda word, i: F.pmod(F.xxhash64(word, F.get(words, i + 1)), F.lit(SLOTS))))
+def _slot(*words: Column) -> Column:
+    return F.pmod(F.xxhash64(*words), F.lit(SLOTS)).cast("int")
 
 
 def slot_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,7 +48,12 @@ def slot_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", tex
     known = trusted.toDF("_trusted").distinct()
     words = computed_once(docs.join(F.broadcast(known), F.col(doc_id) == F.col("_trusted"), "left")
                           .select(F.col("_trusted").isNotNull().alias("good"), words_of(F.col(text)).alias("words")))
-    counts = (words.select("good", F.explode(word_slots(F.col("words"))).alias("slot"))
+    # One row per word, made and hashed within generated code.
+    places = (words.where(F.size("words") > 0)
+              .select("good", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("at")))
+    word, following = F.get("words", F.col("at") - 1), F.get("words", "at")
+    slots = F.array(_slot(word), F.when(following.isNotNull(), _slot(word, following)))
+    counts = (places.select("good", F.explode(slots).alias("slot")).where("slot IS NOT NULL")
               .groupBy("slot").agg(F.count_if("good").alias("good"), F.count(F.lit(1)).alias("all")))
     counts = stored(counts, "slot-counts")
     slots = (docs.sparkSession.range(SLOTS).withColumnRenamed("id", "slot").join(counts, "slot", "left")
@@ -94,7 +95,9 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, threshold: float = -0.15,
         F.coalesce(F.size(lines) - F.size(F.array_distinct(lines)), F.lit(0)).alias("n_dup_lines")))
     windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
                           lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
-    score = F.aggregate(word_slots(words), F.lit(0.0), lambda total, slot: total + F.get(ratios, slot.cast("int")))
+    ratio = lambda *some: F.get(ratios, _slot(*some))
+    score = F.aggregate(F.transform(words, lambda word, i: ratio(word) + F.when(
+        i + 1 < F.size(words), ratio(word, F.get(words, i + 1))).otherwise(0.0)), F.lit(0.0), lambda total, one: total + one)
     second = computed_once(first.select(
         "id", *carried, "n_symbols", "n_dup_lines", F.size("words").alias("n_words"),
         F.length(F.array_join("words", "")).alias("word_chars"), windows.alias("windows"),
