@@ -93,8 +93,12 @@ def _extended(suffixes: DataFrame, side: str, name: str) -> DataFrame:
 def repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages that occur more than once, in one text or several.
 
-    Every word of a repeat of at least ``min_words`` words is covered, and every
-    covered word lies in a repeat of more than ``min_words - SPREAD`` words.
+    Every word of a repeat of at least ``min_words`` words is covered. Each match
+    must reach that length before it is joined with others, so short repeats side
+    by side make no passage. Both ends of a match are measured apart: where a core
+    goes on to the left as in one place and to the right as in another, together
+    for ``min_words`` words, the passage is reported though no single place has
+    all of it.
     Result, one row per passage of at least ``min_words`` words: the id,
     first_word (from 0), n_words and copy, which is false for the first
     occurrence (by id and place) and true for later ones, the ones to delete.
@@ -143,6 +147,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_i
     spans = (packed.select("id", "at", "copy").distinct()
              .join(_extended(packed, "after", "right"), ["id", "at"])
              .join(_extended(packed, "before", "left"), ["id", "at"])
+             .where(F.col("left") + core + F.col("right") >= min_words)
              .groupBy("id", "copy").agg(F.collect_list(F.struct(
                  (F.col("at") - F.col("left")).alias("begin"), (F.col("at") + core + F.col("right")).alias("stop")))
                  .alias("spans")))
@@ -150,7 +155,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_i
     def merge(batches):
         for batch in batches:
             rows = [(i, a, b - a, copy) for i, copy, found in zip(*(batch.column(c).to_pylist() for c in range(3)))
-                    for a, b in merged((s["begin"], s["stop"]) for s in found) if b - a >= min_words]
+                    for a, b in merged((s["begin"], s["stop"]) for s in found)]
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (batch.column(0).type, pa.int64(), pa.int64(), pa.bool_()))],

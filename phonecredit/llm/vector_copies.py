@@ -49,13 +49,15 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
             for size in np.unique(sizes).tolist():
                 rows = _matrix(batch.column("vector").filter(pa.array(sizes == size)))
                 sums[size] = sums.get(size, 0) + rows.T @ rows
-        yield pa.RecordBatch.from_pydict({"size": pa.array(sums, pa.int32()),
-                                          "products": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
-
-    total: dict[int, np.ndarray] = {}
-    for row in vectors.select("vector").mapInArrow(add, "size int, products binary").toLocalIterator():
-        total[row["size"]] = total.get(row["size"], 0) + np.frombuffer(row["products"]).reshape(row["size"], -1)
-    return {size: np.linalg.eigh(products)[1][:, ::-1][:, :AXES] for size, products in total.items()}
+        yield pa.RecordBatch.from_pydict({
+            "size": pa.array(sums, pa.int32()),
+            "products": pa.array([s.ravel() for s in sums.values()], pa.list_(pa.float64()))})
+
+    sums = vectors.select("vector").mapInArrow(add, "size int, products array<double>")
+    totals = (sums.select("size", F.posexplode("products").alias("place", "product"))
+              .groupBy("size", "place").agg(F.sum("product").alias("total"))
+              .groupBy("size").agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("totals")))
+    return {size: np.linalg.eigh(np.reshape(total, (size, size)))[1][:, ::-1][:, :AXES] for size, total in totals.collect()}
 
 
 def _components(n: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:

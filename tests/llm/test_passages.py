@@ -28,3 +28,10 @@ def test_first_occurrence_is_no_copy(spark):
     got = sorted(map(tuple, repeated_passages(docs).collect()))
     assert got == [(3, 2, 60, False), (5, 0, 60, True), (9, 1, 60, True)]
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_repeats_side_by_side_are_no_passage(spark):
+    one, two = (" ".join(f"{name}{i}" for i in range(49)) for name in "pq")
+    docs = spark.createDataFrame([(1, f"{one} a"), (2, f"b {two} c"), (3, f"d {one} {two} e"), (4, f"f {one} g")],
+                                 "doc_id long, text string")
+    assert repeated_passages(docs).count() == 0
