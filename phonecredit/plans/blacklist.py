@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from phonecredit.functions.timefmt import format_datetime
 from phonecredit.operators import blacklist as ops
 from phonecredit.session import work_dir
+from phonecredit.sources.appends import append_once
 from phonecredit.sources.csv_io import write_csv
 from phonecredit.sources.kafka import write_topic
 from phonecredit.sources.tables import read_table
@@ -145,16 +146,16 @@ def duplicate_topic_messages(spark: SparkSession, base: str) -> DataFrame:
     return ops.duplicate_messages(_messages(spark, base))
 
 
-def run_load_blacklist_from_dumps(dumps: DataFrame, table_path: str, out_dir: str) -> DataFrame:
+def run_load_blacklist_from_dumps(dumps: DataFrame, table_path: str, out_dir: str, run_id: str) -> DataFrame:
     """Append the valid records of dump files to the blacklist table at
     ``table_path`` (created when absent); invalid records go to an error output.
+    A run that is repeated with the same ``run_id`` appends nothing twice.
     Returns the appended rows."""
     spark = dumps.sparkSession
     decoded_path = f"{out_dir}/decoded"
     ops.table_rows_from_dumps(dumps).write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
-    appended = decoded.where(F.col("error").isNull()).select(*ops.BLACKLIST_COLUMNS)
-    appended.write.mode("append").parquet(table_path)
+    appended = append_once(decoded.where(F.col("error").isNull()).select(*ops.BLACKLIST_COLUMNS), table_path, run_id)
     (decoded.where(F.col("error").isNotNull())
         .select("file", "record_index", "error")
         .write.mode("overwrite").parquet(f"{out_dir}/errors"))
@@ -166,7 +167,7 @@ def load_blacklist_from_dumps(spark: SparkSession, base: str) -> DataFrame:
     out = work_dir(spark, "load_blacklist")
     table_path = f"{out}/blacklist"
     _table(spark, base).select(*ops.BLACKLIST_COLUMNS).write.parquet(table_path)
-    return run_load_blacklist_from_dumps(_dumps(spark, base), table_path, out)
+    return run_load_blacklist_from_dumps(_dumps(spark, base), table_path, out, "dumps")
 
 
 def blacklist_dumps_vs_topic(spark: SparkSession, base: str) -> DataFrame:

@@ -182,10 +182,11 @@ def test_load_from_dumps_appends(spark, scratch):
     spark.createDataFrame([(9, "7000000009", dt.datetime(2025, 1, 1))],
                           "id long, phone string, datetime timestamp_ntz").write.parquet(table)
     content = bytes.fromhex(GOOD[0][0]) * 2 + bytes.fromhex(BAD[0])
-    appended = run_load_blacklist_from_dumps(_dumps(spark, [("f", content)]), table,
-                                             os.path.join(scratch, "run")).collect()
-    assert len(appended) == 2
-    assert spark.read.parquet(table).count() == 3
+    for _ in range(2):  # repeating a run appends nothing
+        appended = run_load_blacklist_from_dumps(_dumps(spark, [("f", content)]), table,
+                                                 os.path.join(scratch, "run"), "monday").collect()
+        assert len(appended) == 2
+        assert spark.read.parquet(table).count() == 3
 
 
 def test_export_csv_files_read_back(spark, scratch):
