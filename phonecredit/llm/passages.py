@@ -118,7 +118,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_i
                                                         StructField("key", LongType())])), "suffixes")
     often = stored(suffixes.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
                    .where("n > 1").drop("n"), "shared-cores")
-    wanted = (suffixes.join(often, "key")
+    # These joins meet tables that grow with the texts. Their files can be far smaller than
+    # their rows, so without the hints Spark would broadcast them through the driver.
+    wanted = (suffixes.join(often.hint("merge"), "key")
               .groupBy("id").agg(F.collect_list(F.struct("at", (F.col("first") != F.struct("id", "at")).alias("copy")))
                                  .alias("places")))
 
@@ -141,12 +143,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_i
                                                               pa.binary(), pa.binary(), pa.binary()))],
                     ["id", "at", "copy", "core", "after", "before"])
 
-    packed = stored(docs.join(wanted, "id").mapInArrow(pack, StructType([
+    packed = stored(docs.join(wanted.hint("merge"), "id").mapInArrow(pack, StructType([
         id_field, StructField("at", LongType()), StructField("copy", BooleanType()), StructField("core", BinaryType()),
         StructField("after", BinaryType()), StructField("before", BinaryType())])), "packed-suffixes")
     spans = (packed.select("id", "at", "copy").distinct()
-             .join(_extended(packed, "after", "right"), ["id", "at"])
-             .join(_extended(packed, "before", "left"), ["id", "at"])
+             .join(_extended(packed, "after", "right").hint("merge"), ["id", "at"])
+             .join(_extended(packed, "before", "left").hint("merge"), ["id", "at"])
              .where(F.col("left") + core + F.col("right") >= min_words)
              .groupBy("id", "copy").agg(F.collect_list(F.struct(
                  (F.col("at") - F.col("left")).alias("begin"), (F.col("at") + core + F.col("right")).alias("stop")))

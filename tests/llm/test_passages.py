@@ -1,5 +1,6 @@
 from collections import Counter
 
+from phonecredit.llm import passages
 from phonecredit.llm.passages import SPREAD, repeated_passages
 from tests.llm.test_window_dedup import WORD, made_up_texts
 
@@ -35,3 +36,18 @@ def test_short_repeats_side_by_side_are_no_passage(spark):
     docs = spark.createDataFrame([(1, f"{one} a"), (2, f"b {two} c"), (3, f"d {one} {two} e"), (4, f"f {one} g")],
                                  "doc_id long, text string")
     assert repeated_passages(docs).count() == 0
+
+
+def test_tables_as_large_as_the_texts_are_not_broadcast(spark, monkeypatch):
+    plans, store = [], passages.stored
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(passages, "stored", lambda df, name: store(planned(df), name))
+    passage = " ".join(f"p{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, f"a{i} {passage}") for i in range(4)], "doc_id long, text string")
+    assert planned(repeated_passages(docs)).count() == 4
+    assert sum(plan.count("SortMergeJoin") for plan in plans) == 4
+    assert not any("Broadcast" in plan for plan in plans)
