@@ -21,24 +21,33 @@ from phonecredit.streaming import decisions as dec_stream
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A child session (same cluster, own SQL settings) for a stream's run.
+# A stream's table gets one state partition for about this many rows.
+ROWS_PER_PARTITION = 250_000
+
+
+def _stream_session(spark: SparkSession, base: str, table: str) -> SparkSession:
+    """A child session (same cluster, own SQL settings) for a stream over ``table``.
 
     Streaming state is split into ``spark.sql.shuffle.partitions`` parts,
     fixed in the checkpoint at the first run and not resized by adaptive
-    execution; one part per core keeps every core busy without spreading a
-    small state thin. State is kept in the RocksDB state store, which holds
-    large state on local disk. The caller's session settings stay as they are.
+    execution. A small table gets one part per core, which keeps every core busy
+    without spreading the state thin; a larger one gets more parts, so that a
+    task's memory does not grow with the table. Lookups too large to broadcast
+    are hashed, as long as their parts are small, so that a busy phone's rows
+    stream past them unsorted. State is kept in the RocksDB state store, which
+    holds large state on local disk. The caller's session settings stay as they are.
     """
+    parts = max(spark.sparkContext.defaultParallelism, read_table(spark, base, table).count() // ROWS_PER_PARTITION)
     child = spark.newSession()
-    child.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    child.conf.set("spark.sql.shuffle.partitions", str(parts))
+    child.conf.set("spark.sql.join.preferSortMergeJoin", "false")
     child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     return child
 
 
 def ingest_blacklist_stream(spark: SparkSession, base: str) -> DataFrame:
     """Drain the topic into a fresh blacklist table as a checkpointed stream; return its rows."""
-    stream_spark = _stream_session(spark)
+    stream_spark = _stream_session(spark, base, "blacklist_messages")
     out = work_dir(spark, "ingest_blacklist")
     query = bl_stream.start_ingest(read_table_stream(stream_spark, base, "blacklist_messages"),
                                    f"{out}/blacklist", f"{out}/errors", f"{out}/checkpoint")
@@ -48,7 +57,7 @@ def ingest_blacklist_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def alert_listed_after_approval(spark: SparkSession, base: str) -> DataFrame:
     """Customers whom the topic lists after the audit log shows them approved, as a stream."""
-    stream_spark = _stream_session(spark)
+    stream_spark = _stream_session(spark, base, "blacklist_messages")
     out = work_dir(spark, "listing_alerts")
     bl_stream.start_listing_alerts(read_table_stream(stream_spark, base, "blacklist_messages"),
                                    read_table(stream_spark, base, "request_log"), f"{out}/alerts",
@@ -59,7 +68,7 @@ def alert_listed_after_approval(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_blacklist_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Running hourly counts of topic messages, valid messages and phones."""
-    stream_spark = _stream_session(spark)
+    stream_spark = _stream_session(spark, base, "blacklist_messages")
     out = work_dir(spark, "blacklist_counts_by_hour")
     counts = bl_stream.hourly_message_counts(read_table_stream(stream_spark, base, "blacklist_messages"))
     bl_stream.start_snapshots(counts, f"{out}/counts", f"{out}/checkpoint").awaitTermination()
@@ -68,7 +77,7 @@ def stream_blacklist_counts_by_hour(spark: SparkSession, base: str) -> DataFrame
 
 def stream_new_blacklisted_phones(spark: SparkSession, base: str) -> DataFrame:
     """Each phone's first message on the topic, as a stream."""
-    stream_spark = _stream_session(spark)
+    stream_spark = _stream_session(spark, base, "blacklist_messages")
     out = work_dir(spark, "new_blacklisted_phones")
     firsts = bl_stream.first_listing_per_phone(read_table_stream(stream_spark, base, "blacklist_messages"))
     bl_stream.start_updates(firsts, f"{out}/phones", f"{out}/checkpoint").awaitTermination()
@@ -78,7 +87,7 @@ def stream_new_blacklisted_phones(spark: SparkSession, base: str) -> DataFrame:
 def decide_request_stream(spark: SparkSession, base: str,
                           now: str = DEFAULT_AUDIT_NOW) -> DataFrame:
     """Decide requests as a checkpointed stream into fresh sinks; return the decisions."""
-    stream_spark = _stream_session(spark)
+    stream_spark = _stream_session(spark, base, "purchase_requests")
     out = work_dir(spark, "decide_request_stream")
     query = dec_stream.start_decision_stream(
         read_table_stream(stream_spark, base, "purchase_requests"),
@@ -92,7 +101,7 @@ def decide_request_stream(spark: SparkSession, base: str,
 
 def stream_decision_counts_by_hour(spark: SparkSession, base: str) -> DataFrame:
     """Running hourly counts of requests, approvals, rejections and errors."""
-    stream_spark = _stream_session(spark)
+    stream_spark = _stream_session(spark, base, "purchase_requests")
     out = work_dir(spark, "decision_counts_by_hour")
     counts = dec_stream.hourly_decision_counts(read_table_stream(stream_spark, base, "purchase_requests"),
                                                read_table(stream_spark, base, "blacklist"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from phonecredit.operators import blacklist as bl_ops
 from phonecredit.operators.decisions import audit_clock
+from phonecredit.plans import streams
 from phonecredit.plans.decisions import audit_rows, decide_requests_rows
 from phonecredit.sources.tables import read_table, read_table_stream, table_path
 from phonecredit.streaming import blacklist as bl_stream
@@ -183,3 +184,12 @@ def test_stream_reads_a_folder_table_by_uri(spark, small_base, scratch):
     bl_stream.start_ingest(stream, table, os.path.join(scratch, "errors"),
                            os.path.join(scratch, "ckpt")).awaitTermination()
     assert spark.read.parquet(table).count() == bl_ops.ingest_rows(messages).count()
+
+
+def test_larger_tables_get_more_state_partitions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "ROWS_PER_PARTITION", 100)
+    parts = []
+    for name, n_rows in (("small", 10), ("large", 5_000)):
+        spark.range(n_rows).write.parquet(table_path(scratch, name))
+        parts.append(int(streams._stream_session(spark, scratch, name).conf.get("spark.sql.shuffle.partitions")))
+    assert parts == [spark.sparkContext.defaultParallelism, 50]
