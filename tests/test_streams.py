@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from phonecredit.operators import blacklist as bl_ops
 from phonecredit.operators.decisions import audit_clock
+from phonecredit.operators.joins import left_lookup
 from phonecredit.plans import streams
 from phonecredit.plans.decisions import audit_rows, decide_requests_rows
 from phonecredit.sources.tables import read_table, read_table_stream, table_path
@@ -193,3 +194,15 @@ def test_larger_tables_get_more_state_partitions(spark, scratch, monkeypatch):
         spark.range(n_rows).write.parquet(table_path(scratch, name))
         parts.append(int(streams._stream_session(spark, scratch, name).conf.get("spark.sql.shuffle.partitions")))
     assert parts == [spark.sparkContext.defaultParallelism, 50]
+
+
+def test_requests_are_not_sorted_to_look_up_their_phones(spark, scratch):
+    for name, n_rows in (("requests", 100_000), ("phones", 1_000)):
+        spark.range(n_rows).write.parquet(table_path(scratch, name))
+    session = streams._stream_session(spark, scratch, "requests")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    requests, phones = (read_table(session, scratch, name) for name in ("requests", "phones"))
+    found = left_lookup(requests, phones.toDF("phone"), "id", "phone")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert found.where("phone IS NOT NULL").count() == 1_000
