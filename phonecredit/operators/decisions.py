@@ -151,6 +151,29 @@ def decide(parsed: DataFrame, blacklist: DataFrame, catalogue: DataFrame) -> Dat
         .withColumn("error", rules["error"])
 
 
+def latest_decisions(parsed: DataFrame, blacklist: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each phone's most recent decision, by received_at and then request_id, and
+    how many it has: ctn, request_id, received_at, result, reason, decisions.
+
+    The blacklist treats all requests of a phone alike. They are therefore reduced
+    to what holds if the phone is listed and what holds if it is not, and only
+    that one row per phone meets the blacklist. The rows of a busy phone are
+    reduced where they are and never gather in one task.
+    """
+    def summary(listed: bool) -> Column:
+        rules = rule_columns(F.lit(listed))
+        counts = rules["error"].isNull()
+        decision = F.struct("request_id", "received_at", rules["result"].alias("result"), rules["reason"].alias("reason"))
+        return F.struct(F.max_by(decision, F.when(counts, F.struct("received_at", "request_id"))).alias("latest"),
+                        F.count_if(counts).alias("decisions"))
+
+    priced = lookup_price(valid_requests(parsed), catalogue)
+    phones = priced.groupBy("ctn").agg(summary(True).alias("if_listed"), summary(False).alias("if_not"))
+    chosen = F.when(F.col("blacklisted"), F.col("if_listed")).otherwise(F.col("if_not"))
+    return (flag_blacklisted(phones, blacklist).select("ctn", chosen.alias("c")).where("c.decisions > 0")
+            .select("ctn", "c.latest.*", "c.decisions"))
+
+
 def outcomes_by_terms(decided: DataFrame, months: Sequence[int], shares: Sequence[float]) -> DataFrame:
     """Outcomes of decided requests under every pair of credit terms.
 

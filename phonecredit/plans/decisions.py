@@ -243,12 +243,8 @@ def top_requesting_phones(spark: SparkSession, base: str, top: int = 100) -> Dat
 
 def latest_decision_per_phone(spark: SparkSession, base: str) -> DataFrame:
     """Each phone's most recent decision and how many it has."""
-    rows = decided(spark, base).where(F.col("error").isNull())
-    latest = F.max_by(F.struct("request_id", "received_at", "result", "reason"),
-                      F.struct("received_at", "request_id"))
-    return (rows.groupBy("ctn")
-            .agg(latest.alias("d"), F.count(F.lit(1)).alias("decisions"))
-            .select("ctn", "d.request_id", "d.received_at", "d.result", "d.reason", "decisions"))
+    return ops.latest_decisions(parsed_requests(spark, base), read_table(spark, base, "blacklist"),
+                                read_table(spark, base, "smartphones"))
 
 
 def catalogue_coverage_by_day(spark: SparkSession, base: str) -> DataFrame:

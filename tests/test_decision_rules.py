@@ -8,6 +8,8 @@ import json
 from phonecredit.constants import (REASON_BLACKLIST, REASON_INCOME, RESULT_APPROVED,
                                    RESULT_REJECTED)
 from phonecredit.operators import decisions as ops
+from phonecredit.plans import decisions
+from phonecredit.sources.tables import table_path
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -144,3 +146,23 @@ def test_runs_continue_an_existing_log(spark, small_base, scratch):
     ids = [r.id for r in spark.read.parquet(audit).select("id").collect()]
     assert len(ids) == len(set(ids)) == len(old) + decided * 2 // 3
     assert sorted(set(ids) - old) == list(range(max(old) + 1, max(old) + 1 + decided * 2 // 3))
+
+
+def test_latest_decisions_bring_one_row_per_phone_to_the_blacklist(spark, scratch, monkeypatch):
+    busy, listed, hopeless = "7000000001", "7011234567", "7000000002"
+    bodies = [_body(busy, 0, 50001 if i % 2 else 0) for i in range(200)]
+    bodies += [_body(busy, 99, 50001), _body(listed, 0, 50001), _body(listed, 99, None), _body(hopeless, 99, 50001)]
+    tables = {
+        "purchase_requests": ([(i, "/get_result", b, T0) for i, b in enumerate(bodies)],
+                              "request_id long, url string, body string, received_at timestamp"),
+        "smartphones": ([(0, "Acme", "One", 120000)], "smartphone_id long, smartphone_brand string, "
+                        "smartphone_model string, smartphone_price int"),
+        "blacklist": ([(1, listed, None)], "id long, phone string, datetime timestamp_ntz")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(table_path(scratch, name))
+    looked_up, flag = [], ops.flag_blacklisted
+    monkeypatch.setattr(ops, "flag_blacklisted", lambda rows, blacklist: looked_up.append(rows) or flag(rows, blacklist))
+    got = {r.ctn: (r.request_id, r.result, r.reason, r.decisions)
+           for r in decisions.latest_decision_per_phone(spark, scratch).collect()}
+    assert got == {busy: (199, RESULT_APPROVED, None, 200), listed: (202, RESULT_REJECTED, REASON_BLACKLIST, 2)}
+    assert [rows.count() for rows in looked_up] == [3]
