@@ -65,9 +65,19 @@ def blacklist_hits(blacklist: DataFrame) -> DataFrame:
             .groupBy("phone").agg(F.count(F.lit(1)).alias("hits")))
 
 
+# A blacklist of more rows than this is about too large for Spark to broadcast.
+HASHED_BLACKLIST_ROWS = 1_000_000
+
+
 def flag_blacklisted(requests: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Add ``blacklisted`` and ``hits`` (0 when the phone is not listed)."""
+    """Add ``blacklisted`` and ``hits`` (0 when the phone is not listed).
+
+    The phones of a large blacklist are hashed, so that the requests of a busy
+    phone stream past them; a sort-merge join would hold and sort them in one task.
+    """
     hits = blacklist_hits(blacklist).withColumnsRenamed({"phone": "_bl_phone", "hits": "_bl_hits"})
+    if blacklist.count() > HASHED_BLACKLIST_ROWS:
+        hits = hits.hint("shuffle_hash")
     return (left_lookup(requests, hits, "ctn", "_bl_phone")
             .withColumn("hits", F.coalesce(F.col("_bl_hits"), F.lit(0)).cast("long"))
             .withColumn("blacklisted", F.col("hits") > 0)

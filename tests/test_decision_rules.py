@@ -4,6 +4,7 @@ bodies here are made up for the test)."""
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
 
 from phonecredit.constants import (REASON_BLACKLIST, REASON_INCOME, RESULT_APPROVED,
                                    RESULT_REJECTED)
@@ -166,3 +167,19 @@ def test_latest_decisions_bring_one_row_per_phone_to_the_blacklist(spark, scratc
            for r in decisions.latest_decision_per_phone(spark, scratch).collect()}
     assert got == {busy: (199, RESULT_APPROVED, None, 200), listed: (202, RESULT_REJECTED, REASON_BLACKLIST, 2)}
     assert [rows.count() for rows in looked_up] == [3]
+
+
+def test_requests_are_not_sorted_to_meet_a_large_blacklist(spark, monkeypatch):
+    monkeypatch.setattr(ops, "HASHED_BLACKLIST_ROWS", 100)
+    requests = spark.range(1000).select(F.col("id").cast("string").alias("ctn"))
+    blacklist = spark.range(0, 2000, 2).select(F.col("id").cast("string").alias("phone"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = ops.flag_blacklisted(requests, blacklist)
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+        listed = flagged.where("blacklisted").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert listed == 500
